@@ -11,3 +11,21 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Send this package's functions to executors by value.
+
+    UDFs and task functions defined here then run on workers where the package is not
+    installed; an installed copy is not needed, and an installed one is simply not used.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

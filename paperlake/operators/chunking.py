@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from paperlake.functions.hashing import DEFAULT_DIMS, token_bucket
 from paperlake.functions.text import chunk_id, has_content, tokens
+from paperlake.operators.texts import with_page_position
 
 SENTENCE_PATTERN = r"[^.!?\n]*[.!?\n]+[ \t]*|[^.!?\n]+"
 DEFAULT_THRESHOLD = 0.05
@@ -40,6 +41,17 @@ def sentence_pieces(text: Column, max_chars: int = DEFAULT_MAX_CHARS) -> Column:
         lambda i: F.substring(s, i * max_chars + 1, max_chars))))
 
 
+def explode_positions(df: DataFrame, arr: Column, pos: str, value: str) -> DataFrame:
+    """``(paper_id, pos, value)`` per array element.
+
+    Uses the outer form and drops the empty rows afterwards: the plain form makes the
+    optimizer add a ``size(arr) > 0`` filter that would evaluate the array's (Python)
+    producer a second time.
+    """
+    rows = df.select("paper_id", F.posexplode_outer(arr).alias(pos, value))
+    return rows.where(F.col(pos).isNotNull())
+
+
 def _starts(lens: np.ndarray) -> np.ndarray:
     out = np.zeros(len(lens), dtype=np.int64)
     if len(lens) > 1:
@@ -88,23 +100,32 @@ def _hashed_similarity_udf(dims: int):
     return similarity
 
 
+_SIMS = T.StructType([T.StructField("sims", T.ArrayType(T.DoubleType())),
+                     T.StructField("error", T.StringType())])
+
+
 def _model_similarity_udf(embedder_factory: Callable[[], Embedder]):
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def similarity(pieces: pd.Series) -> pd.Series:
+    @F.pandas_udf(_SIMS)
+    def similarity(pieces: pd.Series) -> pd.DataFrame:
         embed = embedder_factory()
-        out = []
+        sims, errors = [], []
         for texts in pieces:
             texts = list(texts)
-            vecs = np.asarray(embed(texts), dtype=np.float64) if texts else np.zeros((0, 1))
-            out.append(_neighbour_cosine(vecs.reshape(len(texts), -1)))
-        return pd.Series(out)
+            try:
+                vecs = np.asarray(embed(texts), dtype=np.float64) if texts else np.zeros((0, 1))
+                sims.append(_neighbour_cosine(vecs.reshape(len(texts), -1)))
+                errors.append(None)
+            except Exception as e:
+                sims.append(None)
+                errors.append(f"embedding failed: {type(e).__name__}: {e}")
+        return pd.DataFrame({"sims": sims, "error": errors})
     return similarity
 
 
 def with_sentences(texts: DataFrame, max_chars: int = DEFAULT_MAX_CHARS,
                    embedder_factory: Callable[[], Embedder] | None = None,
                    dims: int = DEFAULT_DIMS) -> DataFrame:
-    """Add ``pieces``, ``lens``, ``starts`` and ``sims`` arrays to each non-blank text.
+    """Add ``pieces``, ``lens``, ``starts`` and ``sims`` arrays and ``error`` to each non-blank text.
 
     ``sims[i]`` is the cosine of piece ``i`` and piece ``i - 1`` (null for the first piece or a
     zero vector). Without ``embedder_factory`` the built-in hashing embedder is used: tokens
@@ -113,12 +134,13 @@ def with_sentences(texts: DataFrame, max_chars: int = DEFAULT_MAX_CHARS,
     """
     base = texts.where(has_content("raw_text")).withColumn("pieces", sentence_pieces(F.col("raw_text"), max_chars))
     base = base.withColumn("lens", F.transform("pieces", lambda p: F.length(p)))
+    base = base.withColumn("starts", _start_offsets("lens"))
     if embedder_factory is None:
         buckets = F.transform("pieces", lambda p: F.transform(tokens(p), lambda t: token_bucket(t, dims)))
-        sims = _hashed_similarity_udf(dims)(buckets)
-    else:
-        sims = _model_similarity_udf(embedder_factory)(F.col("pieces"))
-    return base.withColumn("starts", _start_offsets("lens")).withColumn("sims", sims)
+        return (base.withColumn("sims", _hashed_similarity_udf(dims)(buckets))
+                .withColumn("error", F.lit(None).cast("string")))
+    out = base.withColumn("_s", _model_similarity_udf(embedder_factory)(F.col("pieces")))
+    return out.withColumn("sims", F.col("_s.sims")).withColumn("error", F.col("_s.error")).drop("_s")
 
 
 def split_sentences(texts: DataFrame, max_chars: int = DEFAULT_MAX_CHARS) -> DataFrame:
@@ -126,7 +148,7 @@ def split_sentences(texts: DataFrame, max_chars: int = DEFAULT_MAX_CHARS) -> Dat
     s = texts.where(has_content("raw_text")).select(
         "paper_id", sentence_pieces(F.col("raw_text"), max_chars).alias("pieces"))
     s = s.withColumn("starts", _start_offsets(F.transform("pieces", lambda p: F.length(p))))
-    rows = s.select("paper_id", F.posexplode(F.arrays_zip("pieces", "starts")).alias("sent_no", "z"))
+    rows = explode_positions(s, F.arrays_zip("pieces", "starts"), "sent_no", "z")
     return rows.select(
         "paper_id", F.col("sent_no").cast("int").alias("sent_no"),
         F.col("z.starts").cast("int").alias("start_char"),
@@ -137,9 +159,12 @@ def split_sentences(texts: DataFrame, max_chars: int = DEFAULT_MAX_CHARS) -> Dat
 def sentence_similarity(texts: DataFrame, max_chars: int = DEFAULT_MAX_CHARS,
                         embedder_factory: Callable[[], Embedder] | None = None) -> DataFrame:
     """One row per sentence piece: ``(paper_id, sent_no, similarity)`` to the previous piece."""
-    s = with_sentences(texts, max_chars, embedder_factory).select("paper_id", "sims")
-    rows = s.select("paper_id", F.posexplode("sims").alias("sent_no", "similarity"))
-    return rows.select("paper_id", F.col("sent_no").cast("int").alias("sent_no"), "similarity")
+    s = with_sentences(texts, max_chars, embedder_factory).where("error IS NULL").select("paper_id", "sims", "lens")
+    # Zipping keeps the explode from consuming the Python result directly, which the planner
+    # does not always separate from the Python evaluation.
+    rows = explode_positions(s, F.arrays_zip("sims", "lens"), "sent_no", "z")
+    return rows.select("paper_id", F.col("sent_no").cast("int").alias("sent_no"),
+                       F.col("z.sims").alias("similarity"))
 
 
 _CUT_SCHEMA = T.StructType([
@@ -177,6 +202,10 @@ def _cut_udf(threshold: float, min_chars: int, max_chars: int):
     def cut(lens: pd.Series, sims: pd.Series, page_starts: pd.Series) -> pd.DataFrame:
         rows = {k: [] for k in _CUT_SCHEMA.fieldNames()}
         for ln, sm, ps in zip(lens, sims, page_starts):
+            if ln is None:
+                for k in rows:
+                    rows[k].append(None)
+                continue
             ln = np.asarray(ln, dtype=np.int64)
             cuts = place_cuts(ln, list(sm), threshold, min_chars, max_chars)
             starts = _starts(ln)
@@ -199,20 +228,24 @@ def _cut_udf(threshold: float, min_chars: int, max_chars: int):
     return cut
 
 
-def semantic_chunks(texts: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                    min_chars: int = DEFAULT_MIN_CHARS, max_chars: int = DEFAULT_MAX_CHARS,
-                    embedder_factory: Callable[[], Embedder] | None = None) -> DataFrame:
-    """Cut each non-blank text into ordered chunks where similarity drops, within size limits.
+def chunk_arrays(texts: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                 min_chars: int = DEFAULT_MIN_CHARS, max_chars: int = DEFAULT_MAX_CHARS,
+                 embedder_factory: Callable[[], Embedder] | None = None) -> DataFrame:
+    """``(paper_id, chunks, error)`` with one ordered array of chunk structs per non-blank text.
 
     ``texts`` holds ``(paper_id, raw_text)`` and optionally ``page_starts`` and ``page_nos``;
     with them each chunk gets the page numbers of its first and last character (the joining
-    newline after a page belongs to that page). Output follows the chunks table.
+    newline after a page belongs to that page). Each chunk struct has ``text``,
+    ``start_char``, ``end_char``, ``start_page`` and ``end_page``. A text whose embedding
+    failed has null ``chunks`` and the failure in ``error``.
     """
     has_pages = "page_starts" in texts.columns
     cols = ["paper_id", "raw_text"] + (["page_starts", "page_nos"] if has_pages else [])
     s = with_sentences(texts.select(*cols), max_chars, embedder_factory)
     page_starts = F.col("page_starts") if has_pages else F.lit(None).cast("array<int>")
-    s = s.withColumn("cuts", _cut_udf(threshold, min_chars, max_chars)("lens", "sims", page_starts))
+    ok = F.col("error").isNull()
+    s = s.withColumn("cuts", F.when(ok, _cut_udf(threshold, min_chars, max_chars)(
+        F.when(ok, F.col("lens")), F.coalesce(F.col("sims"), F.array().cast("array<double>")), page_starts)))
     page_nos = F.col("page_nos") if has_pages else F.lit(None).cast("array<int>")
     chunk_arr = F.transform(
         F.arrays_zip(F.col("cuts.first").alias("first"), F.col("cuts.count").alias("count"),
@@ -221,9 +254,20 @@ def semantic_chunks(texts: DataFrame, threshold: float = DEFAULT_THRESHOLD,
         lambda c: F.struct(
             F.array_join(F.slice("pieces", c["first"] + 1, c["count"]), "").alias("text"),
             c["start_char"].alias("start_char"), c["end_char"].alias("end_char"),
-            F.get(page_nos, c["sp"]).alias("start_page"), F.get(page_nos, c["ep"]).alias("end_page")))
-    per_paper = s.select("paper_id", chunk_arr.alias("chunks"))
-    rows = per_paper.select("paper_id", F.posexplode("chunks").alias("chunk_index", "c"))
+            F.get(page_nos, c["sp"]).cast("int").alias("start_page"),
+            F.get(page_nos, c["ep"]).cast("int").alias("end_page")))
+    return s.select("paper_id", F.when(ok, chunk_arr).alias("chunks"), "error")
+
+
+def semantic_chunks(texts: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                    min_chars: int = DEFAULT_MIN_CHARS, max_chars: int = DEFAULT_MAX_CHARS,
+                    embedder_factory: Callable[[], Embedder] | None = None) -> DataFrame:
+    """Cut each non-blank text into ordered chunks where similarity drops, within size limits.
+
+    One row per chunk, with the columns of the chunks table (see ``chunk_arrays``).
+    """
+    per_paper = chunk_arrays(texts, threshold, min_chars, max_chars, embedder_factory).where("error IS NULL")
+    rows = explode_positions(per_paper, F.col("chunks"), "chunk_index", "c")
     idx = F.col("chunk_index").cast("int")
     return rows.select(
         "paper_id",
@@ -231,24 +275,34 @@ def semantic_chunks(texts: DataFrame, threshold: float = DEFAULT_THRESHOLD,
         idx.alias("chunk_index"),
         F.concat(F.lit("Chunk "), idx.cast("string")).alias("section_title"),
         F.col("c.text").alias("text"),
-        F.col("c.start_page").cast("int").alias("start_page"),
-        F.col("c.end_page").cast("int").alias("end_page"),
+        F.col("c.start_page").alias("start_page"),
+        F.col("c.end_page").alias("end_page"),
         F.col("c.start_char").cast("int").alias("start_char"),
         F.col("c.end_char").cast("int").alias("end_char"),
     )
 
 
+def chunk_pieces(texts: DataFrame, **kwargs) -> DataFrame:
+    """The chunker's output as raw pieces ``(paper_id, pieces array<PIECE>)``.
+
+    Pieces carry ``text`` and page numbers but no title, as a third-party chunker might;
+    ``normalize_pieces`` turns them into chunk rows.
+    """
+    per_paper = chunk_arrays(texts, **kwargs).where("error IS NULL")
+    return per_paper.select("paper_id", F.transform("chunks", lambda c: F.struct(
+        c["text"].alias("text"), F.lit(None).cast("string").alias("chunk"),
+        F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("section_title"),
+        c["start_page"].alias("start_page"), c["end_page"].alias("end_page"))).alias("pieces"))
+
+
 def explode_chunks(pages: DataFrame, chunkable: DataFrame) -> DataFrame:
     """Page-level chunking baseline: one chunk per distinct page of each chunkable paper.
 
     ``pages`` holds distinct ``(paper_id, page_no, text)``; ``chunkable`` holds
-    ``(paper_id, chunkable)``. The index is the page's position in ``page_no`` order, computed
-    with a window per paper over page numbers only.
+    ``(paper_id, chunkable)``. The index is the page's position in ``page_no`` order.
     """
-    from pyspark.sql import Window
     keep = pages.join(chunkable.where("chunkable").select("paper_id"), "paper_id", "left_semi")
-    idx = (F.row_number().over(Window.partitionBy("paper_id").orderBy("page_no")) - 1).cast("int")
-    out = keep.withColumn("chunk_index", idx)
+    out = with_page_position(keep, "chunk_index")
     return out.select(
         "paper_id", chunk_id("paper_id", "chunk_index").alias("chunk_id"), "chunk_index",
         F.concat(F.lit("Chunk "), F.col("chunk_index").cast("string")).alias("section_title"),

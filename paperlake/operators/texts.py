@@ -25,8 +25,10 @@ def distinct_pages(page_texts: DataFrame) -> DataFrame:
     The shuffle is keyed on both columns, so a document with very many pages spreads over
     all tasks instead of landing in one.
     """
+    # Copies of a page are identical rows, so a distinct over the three columns keeps one
+    # row per page and plans as a hash aggregate without a per-group buffer.
     return (page_texts.select("paper_id", "page_no", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-            .dropDuplicates(["paper_id", "page_no"]))
+            .distinct())
 
 
 def prefix_sums(values: Column) -> Column:
@@ -136,3 +138,24 @@ def merge_page_cache(cache: DataFrame, new_pages: DataFrame) -> DataFrame:
     fresh = new_pages.select("paper_id", "page_no", "text").join(
         cache.select("paper_id").distinct(), "paper_id", "left_anti")
     return old.unionByName(fresh.dropDuplicates(["paper_id", "page_no"]))
+
+
+
+def with_page_position(pages: DataFrame, name: str = "position") -> DataFrame:
+    """Add the 0-based position of each page in ``page_no`` order within its paper.
+
+    Computed in two levels so that no window holds all pages of one paper: the position
+    within blocks of ``PAGES_PER_BLOCK`` page numbers, plus the page count of earlier blocks
+    (a window over one row per block).
+    """
+    from pyspark.sql import Window
+    blocked = pages.withColumn("_block", F.floor(F.col("page_no") / PAGES_PER_BLOCK))
+    local = F.row_number().over(Window.partitionBy("paper_id", "_block").orderBy("page_no")) - 1
+    counts = blocked.groupBy("paper_id", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(
+        Window.partitionBy("paper_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select("paper_id", "_block", before.alias("_before"))
+    return (blocked.withColumn("_local", local)
+            .join(offsets, ["paper_id", "_block"])
+            .withColumn(name, (F.col("_before") + F.col("_local")).cast("int"))
+            .drop("_block", "_local", "_before"))
