@@ -48,6 +48,16 @@ def plan_jobs(raw: DataFrame, raw_dir: str = "") -> DataFrame:
         F.concat(F.lit(prefix + "texts/"), safe_name("paper_id"), F.lit(".txt")).alias("txt_path"))
 
 
+def jobs_for(metadata: DataFrame, raw_dir: str = "") -> DataFrame:
+    """One work item per distinct ``paper_id`` of a metadata table."""
+    prefix = f"{raw_dir.rstrip('/')}/" if raw_dir else ""
+    papers = metadata.groupBy("paper_id").agg(F.first("pdf_url", ignorenulls=True).alias("pdf_url"))
+    return papers.select(
+        "paper_id", "pdf_url",
+        F.concat(F.lit(prefix + "pdfs/"), safe_name("paper_id"), F.lit(".pdf")).alias("pdf_path"),
+        F.concat(F.lit(prefix + "texts/"), safe_name("paper_id"), F.lit(".txt")).alias("txt_path"))
+
+
 def pending_work(jobs: DataFrame, cache: DataFrame) -> DataFrame:
     """Jobs whose exact ``paper_id`` has no row in ``cache``."""
     return jobs.join(cache.select("paper_id").distinct(), "paper_id", "left_anti")
@@ -65,8 +75,9 @@ def _local_path(path: str) -> str:
 class _Ledger:
     """Fetch results of one partition, recorded in files on shared storage."""
 
-    def __init__(self, root: str | None, partition: int, flush_every: int = 32):
+    def __init__(self, root: str | None, partition: int, run_id: str = "", flush_every: int = 1):
         self.root = root
+        self.run_id = run_id
         self.partition = partition
         self.flush_every = flush_every
         self.buffer: list[dict] = []
@@ -78,6 +89,10 @@ class _Ledger:
             self.fs.create_dir(self.base, recursive=True)
 
     def previous(self) -> dict[str, dict]:
+        """Earlier results to reuse: every success, and failures of this same run.
+
+        A task retried within a run repeats no request; a later run retries old failures.
+        """
         if not self.fs:
             return {}
         import pyarrow.fs as pafs
@@ -88,7 +103,8 @@ class _Ledger:
             if name.startswith(prefix) and name.endswith(".parquet"):
                 with self.fs.open_input_file(info.path) as f:
                     for row in pq.read_table(f).to_pylist():
-                        done[row["paper_id"]] = row
+                        if row["ok"] or row.get("run_id") == self.run_id:
+                            done[row["paper_id"]] = {k: row[k] for k in FETCH_RESULT.fieldNames()}
         return done
 
     def add(self, row: dict) -> None:
@@ -101,7 +117,7 @@ class _Ledger:
     def flush(self) -> None:
         if not self.fs or not self.buffer:
             return
-        table = pa.Table.from_pylist(self.buffer, schema=_LEDGER_SCHEMA)
+        table = pa.Table.from_pylist([{**r, "run_id": self.run_id} for r in self.buffer], schema=_LEDGER_SCHEMA)
         name = f"{self.base}/p{self.partition:05d}-{uuid.uuid4().hex}.parquet"
         tmp = name + ".tmp"
         with self.fs.open_output_stream(tmp) as f:
@@ -113,6 +129,7 @@ class _Ledger:
 _LEDGER_SCHEMA = pa.schema([
     ("paper_id", pa.string()), ("pdf_url", pa.string()), ("attempts", pa.int32()),
     ("ok", pa.bool_()), ("content", pa.binary()), ("last_status", pa.int32()), ("error", pa.string()),
+    ("run_id", pa.string()),
 ])
 
 
@@ -145,21 +162,24 @@ def fetch_documents(jobs: DataFrame, transport_factory: Callable[[], object],
                     partitions: int | None = None, delay: float = DEFAULT_DELAY,
                     retries: int = DEFAULT_RETRIES, backoff: float = DEFAULT_BACKOFF,
                     sleep: Callable[[float], None] = time.sleep,
-                    ledger_dir: str | None = None) -> DataFrame:
+                    ledger_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Download each job's document: ``(paper_id, pdf_url, attempts, ok, content, last_status, error)``.
 
     Jobs are hash-partitioned by URL into ``partitions`` tasks (default: the cluster's
     parallelism), so answers for one URL are counted in one place and the request rate is at
     most ``partitions / delay`` per second. Other job columns reach the transport as context.
+    With ``ledger_dir``, every finished job is recorded on shared storage right away; a
+    retried task reuses those records instead of requesting again (see ``_Ledger``).
     """
     spark = jobs.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
+    run_id = run_id or uuid.uuid4().hex
     context_cols = [c for c in jobs.columns if c not in ("paper_id", "pdf_url")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
         ctx = TaskContext.get()
-        ledger = _Ledger(ledger_dir, ctx.partitionId() if ctx else 0)
+        ledger = _Ledger(ledger_dir, ctx.partitionId() if ctx else 0, run_id)
         done = ledger.previous()
         transport = transport_factory()
         for pdf in batches:

@@ -28,6 +28,17 @@ from paperlake.sources.transport import replay_transport_factory
 METADATA_COLUMNS = [f.name for f in METADATA.fields]
 
 
+def plan_jobs(spark: SparkSession, tables_dir: str, raw_dir: str = "") -> DataFrame:
+    """One fetch work item per paper: latest version, document URL and cache file paths."""
+    return aq.plan_jobs(feed(spark, tables_dir), raw_dir)
+
+
+def pending_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned papers whose exact id has no page in the text cache."""
+    jobs = aq.plan_jobs(feed(spark, tables_dir))
+    return aq.pending_work(jobs, read_table(spark, tables_dir, "page_texts")).select("paper_id", "pdf_url")
+
+
 @dataclass
 class Fetch:
     """Settings of the download stage."""
@@ -72,8 +83,8 @@ def text_cache(spark: SparkSession, tables_dir: str, out_dir: str) -> TextCache:
     return TextCache(spark, [f"{tables_dir.rstrip('/')}/page_texts.parquet"], f"{out_dir}/text_cache")
 
 
-def _jobs(raw: DataFrame, cache: DataFrame, out_dir: str) -> DataFrame:
-    jobs = aq.plan_jobs(raw, out_dir)
+def _jobs(raw: DataFrame, cache: DataFrame, out_dir: str, metadata: DataFrame | None = None) -> DataFrame:
+    jobs = aq.plan_jobs(raw, out_dir) if metadata is None else aq.jobs_for(metadata, out_dir)
     hits = cache.select("paper_id").distinct().withColumn("cache_hit", F.lit(True))
     return (jobs.join(hits, "paper_id", "left")
             .withColumn("cache_hit", F.coalesce(F.col("cache_hit"), F.lit(False))))
@@ -99,17 +110,27 @@ class Acquired:
 
 
 def acquire(spark: SparkSession, tables_dir: str, out_dir: str, settings: Fetch | None = None,
-            raw: DataFrame | None = None, skip_cached: bool = True) -> Acquired:
-    """Plan jobs (one per paper), mark cache hits, fetch the others, write the blob cache."""
+            raw: DataFrame | None = None, skip_cached: bool = True,
+            metadata: DataFrame | None = None) -> Acquired:
+    """Plan jobs, mark cache hits, fetch the others, write the blob cache and errors.
+
+    Jobs are one per paper of the feed (latest version), or one per distinct ``paper_id`` of
+    ``metadata`` when given (id-list mode).
+    """
     settings = settings or Fetch()
     raw = raw if raw is not None else feed(spark, tables_dir)
     cache = text_cache(spark, tables_dir, out_dir)
-    jobs = _jobs(raw, cache.pages(), out_dir)
+    jobs = _jobs(raw, cache.pages(), out_dir, metadata)
     jobs = materialize(jobs, f"{out_dir}/jobs")
     todo = jobs.where("NOT cache_hit") if skip_cached else jobs
     fetched = fetch(spark, tables_dir, todo, out_dir, settings)
     ok, errors = aq.split_failures(fetched, "fetch")
-    ok.select("paper_id", "content").write.mode("append").parquet(f"{out_dir}/blob_cache")
+    blobs = ok.select("paper_id", "content")
+    try:
+        blobs = blobs.join(spark.read.parquet(f"{out_dir}/blob_cache").select("paper_id"), "paper_id", "left_anti")
+    except Exception:
+        pass
+    blobs.write.mode("append").parquet(f"{out_dir}/blob_cache")
     errors.select(*[f.name for f in ERRORS.fields]).write.mode("append").parquet(f"{out_dir}/errors")
     return Acquired(jobs, fetched, out_dir)
 
@@ -231,9 +252,10 @@ def papers_table(spark: SparkSession, tables_dir: str, out_dir: str, settings: F
                  metadata: DataFrame | None = None) -> tuple[DataFrame, Acquired]:
     """Write ``<out_dir>/papers`` (metadata, text, cache hit) and return it read back."""
     raw = raw if raw is not None else feed(spark, tables_dir)
-    a = acquire(spark, tables_dir, out_dir, settings, raw=raw)
+    a = acquire(spark, tables_dir, out_dir, settings, raw=raw, metadata=metadata)
     texts = merged_texts(spark, tables_dir, a)
     meta = metadata if metadata is not None else md.latest_metadata(raw, source)
+    meta = meta.select(*METADATA_COLUMNS).dropDuplicates(["paper_id"])
     papers = meta.join(texts, "paper_id", "inner").select(*METADATA_COLUMNS, "raw_text", "cache_hit",
                                                          "page_starts", "page_nos")
     papers.write.mode("overwrite").parquet(f"{out_dir}/papers")

@@ -44,3 +44,16 @@ def normalize_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunker pieces of every cached paper mapped to chunk rows with fallback titles."""
     pieces = ch.chunk_pieces(cached_texts(spark, tables_dir))
     return ch.chunks_from_pieces(pieces)
+
+
+def newest_chunks(spark: SparkSession, tables_dir: str, categories=("cs.CL",), max_results: int = 100) -> DataFrame:
+    """Chunks of the newest ``max_results`` papers of ``categories`` whose text is cached.
+
+    Selection plans as a map-side top-N; the selected ids then meet the assembled texts in a
+    join, so only their pages are chunked.
+    """
+    from paperlake.operators.metadata import latest_papers
+    from paperlake.plans.ingest import feed
+    chosen = latest_papers(feed(spark, tables_dir), max_results, categories).select("paper_id")
+    texts = cached_texts(spark, tables_dir).join(chosen, "paper_id", "left_semi")
+    return ch.semantic_chunks(texts)
