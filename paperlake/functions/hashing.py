@@ -21,7 +21,7 @@ def token_bucket(token: Column, dims: int = DEFAULT_DIMS) -> Column:
 def hashed_vector(token_array: Column, dims: int = DEFAULT_DIMS) -> Column:
     """Count vector (``array<int>`` of length ``dims``) of an array of tokens."""
     buckets = F.transform(token_array, lambda t: token_bucket(t, dims))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(dims - 1)),
-        lambda b: F.size(F.filter(buckets, lambda x: x == b)),
+    return F.aggregate(
+        buckets, F.array_repeat(F.lit(0), dims),
+        lambda acc, b: F.transform(acc, lambda v, i: F.when(i == b, v + 1).otherwise(v)),
     )

@@ -28,7 +28,17 @@ def cosine(a: Column, b: Column) -> Column:
     return F.when(denom > 0, dot(a, b) / denom)
 
 
+def per_element(a: Column, value: Column) -> Column:
+    """``value`` repeated once per element of ``a``.
+
+    Lambdas should read per-row values through ``zip_with`` with this array: an outer
+    expression used inside a lambda is evaluated again for every element.
+    """
+    return F.array_repeat(value, F.size(a))
+
+
 def normalize(a: Column) -> Column:
     """Scale to unit length as ``array<float>``; null for a zero vector."""
     n = norm(a)
-    return F.when(n > 0, F.transform(a, lambda x: (x.cast("double") / n).cast("float")))
+    scaled = F.zip_with(a, per_element(a, n), lambda x, d: (x.cast("double") / d).cast("float"))
+    return F.when(n > 0, scaled)

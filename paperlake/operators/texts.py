@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.ids import base_id, version
 from paperlake.functions.text import has_content
+from paperlake.functions.vectors import per_element
 from paperlake.operators.metadata import latest_rows
 
 # Pages are first assembled in blocks of this many page numbers, then blocks per paper, so
@@ -57,8 +58,10 @@ def assemble_text(pages: DataFrame) -> DataFrame:
     per_paper = (blocks.groupBy("paper_id")
                  .agg(F.array_sort(F.collect_list("b")).alias("bs")))
     offsets = prefix_sums(F.transform("bs", lambda b: b["len"]))
-    starts = F.flatten(F.transform(
-        "bs", lambda b, k: F.transform(b["starts"], lambda s: s + F.get(offsets, k))))
+    # Each block's offset reaches its pages through zip_with, so the offsets are computed
+    # once per paper rather than once per block.
+    starts = F.flatten(F.zip_with(
+        "bs", offsets, lambda b, off: F.zip_with(b["starts"], per_element(b["starts"], off), lambda s, o: s + o)))
     return per_paper.select(
         "paper_id",
         F.array_join(F.transform("bs", lambda b: b["text"]), "\n").alias("raw_text"),

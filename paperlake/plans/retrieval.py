@@ -112,25 +112,34 @@ def dense_search_truncated(spark: SparkSession, tables_dir: str, k: int = 100, d
     return dn.exact_search(prefix(paper_vectors(spark, tables_dir)), prefix(query_vectors(spark, tables_dir)), k)
 
 
-def _cells(spark: SparkSession, tables_dir: str, n_cells: int | None):
-    vecs = paper_vectors(spark, tables_dir)
-    model, n = dn.train_cells(vecs, n_cells)
-    assigned = dn.assign_cells(model, vecs)
-    return vecs, model, n, assigned
-
+def _unit_paper_vectors(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Usable paper vectors scaled to unit length, written once and read back.
 
-def train_vector_cells(spark: SparkSession, tables_dir: str, n_cells: int | None = None) -> DataFrame:
-    """Cell centroids and member counts learned from the paper vectors."""
-    _, model, n, assigned = _cells(spark, tables_dir, n_cells)
-    return dn.cell_table(model, assigned, n)
+    Training, assignment and indexing all read this table instead of recomputing the
+    selection of each paper's latest encoding.
+    """
+    unit = dn.unit_vectors(paper_vectors(spark, tables_dir)).select(
+        "paper_id", F.col("embedding").cast("array<float>").alias("embedding"))
+    unit.write.mode("overwrite").parquet(f"{out_dir}/unit_vectors")
+    return spark.read.parquet(f"{out_dir}/unit_vectors")
 
 
 def write_vector_index(spark: SparkSession, tables_dir: str, out_dir: str, n_cells: int | None = None):
     """Write ``<out_dir>/cells`` and ``<out_dir>/vectors`` (partitioned by cell); return both."""
-    _, model, n, assigned = _cells(spark, tables_dir, n_cells)
-    dn.cell_table(model, assigned, n).write.mode("overwrite").parquet(f"{out_dir}/cells")
-    assigned.write.mode("overwrite").partitionBy("cell").parquet(f"{out_dir}/vectors")
-    return spark.read.parquet(f"{out_dir}/cells"), spark.read.parquet(f"{out_dir}/vectors")
+    vecs = _unit_paper_vectors(spark, tables_dir, out_dir)
+    model, n = dn.train_cells(vecs, n_cells)
+    dn.assign_cells(model, vecs).write.mode("overwrite").partitionBy("cell").parquet(f"{out_dir}/vectors")
+    vectors = spark.read.parquet(f"{out_dir}/vectors")
+    dn.cell_table(model, vectors, n).write.mode("overwrite").parquet(f"{out_dir}/cells")
+    return spark.read.parquet(f"{out_dir}/cells"), vectors
+
+
+def train_vector_cells(spark: SparkSession, tables_dir: str, n_cells: int | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Cell centroids and member counts learned from the paper vectors."""
+    out = out_dir or run_dir(spark, "vector_cells")
+    cells, _ = write_vector_index(spark, tables_dir, out, n_cells)
+    return cells.select("cell", "n_members", "centroid")
 
 
 def build_vector_index(spark: SparkSession, tables_dir: str, n_cells: int | None = None,
