@@ -213,7 +213,7 @@ def _cut_udf(threshold: float, min_chars: int, max_chars: int):
             start_char = starts[cuts] if len(cuts) else np.zeros(0, dtype=np.int64)
             end_char = (starts[ends_idx - 1] + ln[ends_idx - 1]) if len(cuts) else np.zeros(0, dtype=np.int64)
             if ps is None:
-                sp = ep = None
+                sp = ep = [None] * len(cuts)
             else:
                 ps = np.asarray(ps, dtype=np.int64)
                 sp = (np.searchsorted(ps, start_char, side="right") - 1).astype(np.int32).tolist()
