@@ -152,14 +152,15 @@ def build_vector_index(spark: SparkSession, tables_dir: str, n_cells: int | None
 
 def ann_search(spark: SparkSession, tables_dir: str, k: int = 100, n_cells: int | None = None,
                n_probe: int | None = None, out_dir: str | None = None) -> DataFrame:
-    """Approximate top-k retrieval probing the ``n_probe`` cells nearest each query.
+    """Approximate top-k retrieval probing the cells nearest each query.
 
-    ``n_probe`` defaults to half the cells (at least one).
+    ``n_probe`` defaults to a quarter of the cells (at least one); more cells are probed
+    while the probed ones hold fewer than ``4 * k`` vectors.
     """
     out = out_dir or run_dir(spark, "vector_index")
     cells, vectors = write_vector_index(spark, tables_dir, out, n_cells)
     n = cells.count()
-    probe = n_probe or max(1, -(-n // 2))
+    probe = n_probe or max(1, -(-n // 4))
     return dn.cell_search(vectors, cells, query_vectors(spark, tables_dir), k, min(probe, n))
 
 
