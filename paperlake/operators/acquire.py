@@ -165,14 +165,15 @@ def fetch_documents(jobs: DataFrame, transport_factory: Callable[[], object],
                     ledger_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Download each job's document: ``(paper_id, pdf_url, attempts, ok, content, last_status, error)``.
 
-    Jobs are hash-partitioned by URL into ``partitions`` tasks (default: the cluster's
-    parallelism), so answers for one URL are counted in one place and the request rate is at
-    most ``partitions / delay`` per second. Other job columns reach the transport as context.
+    Jobs are hash-partitioned by URL into ``partitions`` tasks (default: four per core, so
+    the scheduler balances tasks that spend their time waiting), and answers for one URL
+    are counted in one place. Each task pauses ``delay`` after every download, so the request
+    rate is at most ``running tasks / delay`` per second. Other job columns reach the transport as context.
     With ``ledger_dir``, every finished job is recorded on shared storage right away; a
     retried task reuses those records instead of requesting again (see ``_Ledger``).
     """
     spark = jobs.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or 4 * spark.sparkContext.defaultParallelism
     run_id = run_id or uuid.uuid4().hex
     context_cols = [c for c in jobs.columns if c not in ("paper_id", "pdf_url")]
 

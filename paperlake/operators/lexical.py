@@ -6,7 +6,7 @@ Documents are ``(paper_id, text)``; queries are ``(query_id, text)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.text import tokens
@@ -14,6 +14,12 @@ from paperlake.operators.metadata import latest_rows
 
 DEFAULT_K1 = 1.2
 DEFAULT_B = 0.75
+TERM_BUCKETS = 32
+
+
+def term_bucket(term: Column, buckets: int = TERM_BUCKETS) -> Column:
+    """Hash bucket of a term; the lexical index is partitioned by it."""
+    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
 
 
 def abstract_corpus(raw: DataFrame) -> DataFrame:
@@ -72,15 +78,21 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 
 def bm25_search(index: DataFrame, terms: DataFrame, n_docs: int, avgdl: float, queries: DataFrame,
-                k: int = 100, k1: float = DEFAULT_K1, b: float = DEFAULT_B) -> DataFrame:
+                k: int = 100, k1: float = DEFAULT_K1, b: float = DEFAULT_B,
+                term_buckets: int | None = None) -> DataFrame:
     """Top ``k`` papers per query by BM25: ``(query_id, paper_id, score, rank)``.
 
     ``terms`` holds ``(term, idf)``. Query terms meet the postings in an equi-join on
-    ``term``; a small query set is broadcast by adaptive execution after its size is known,
+    ``term`` (and on ``term_bucket`` when the index is partitioned by ``term_buckets``
+    buckets, so only the buckets holding query terms are read); a small query set is broadcast by adaptive execution after its size is known,
     a large one is shuffled (skewed common terms are split by the adaptive skew join).
     """
     qt = query_terms(queries).join(terms.select("term", "idf"), "term")
-    hits = qt.join(index, "term")
+    if term_buckets:
+        qt = qt.withColumn("term_bucket", term_bucket(F.col("term"), term_buckets))
+        hits = qt.join(index, ["term_bucket", "term"])
+    else:
+        hits = qt.join(index, "term")
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl").cast("double") / F.lit(float(avgdl)))
     contrib = F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)

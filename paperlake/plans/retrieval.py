@@ -22,9 +22,11 @@ class LexicalIndex:
         stats = spark.read.parquet(f"{path}/corpus").first()
         self.n_docs = int(stats["n_docs"]) if stats and stats["n_docs"] is not None else 0
         self.avgdl = float(stats["avgdl"]) if stats and stats["avgdl"] is not None else 0.0
+        self.term_buckets = int(stats["term_buckets"]) if stats and "term_buckets" in stats.asDict() else None
 
     @property
     def postings(self) -> DataFrame:
+        """``(term, paper_id, tf, dl, term_bucket)``."""
         return self.spark.read.parquet(f"{self.path}/postings")
 
     @property
@@ -32,12 +34,19 @@ class LexicalIndex:
         return self.spark.read.parquet(f"{self.path}/terms")
 
 
-def write_lexical_index(docs: DataFrame, path: str) -> LexicalIndex:
-    """Write postings (partitioned into files by term hash), term and corpus statistics."""
+def write_lexical_index(docs: DataFrame, path: str, term_buckets: int = lx.TERM_BUCKETS) -> LexicalIndex:
+    """Write postings, term and corpus statistics.
+
+    Postings are partitioned by a hash bucket of the term and sorted by term within files,
+    so a search reads only the buckets of its query terms (dynamic partition pruning) and
+    skips row groups by term statistics.
+    """
     spark = docs.sparkSession
-    lx.postings(docs).write.mode("overwrite").parquet(f"{path}/postings")
+    post = lx.postings(docs).withColumn("term_bucket", lx.term_bucket(F.col("term"), term_buckets))
+    (post.repartition("term_bucket").sortWithinPartitions("term")
+     .write.mode("overwrite").partitionBy("term_bucket").parquet(f"{path}/postings"))
     post = spark.read.parquet(f"{path}/postings")
-    lx.corpus_stats(post).write.mode("overwrite").parquet(f"{path}/corpus")
+    lx.corpus_stats(post).withColumn("term_buckets", F.lit(term_buckets)).write.mode("overwrite").parquet(f"{path}/corpus")
     index = LexicalIndex(spark, path)
     lx.term_statistics(post, index.n_docs).write.mode("overwrite").parquet(f"{path}/terms")
     return index
@@ -66,7 +75,7 @@ def lexical_run(spark: SparkSession, tables_dir: str, k: int = 100, k1: float =
                 b: float = lx.DEFAULT_B, out_dir: str | None = None) -> DataFrame:
     index = abstract_index(spark, tables_dir, out_dir)
     return lx.bm25_search(index.postings, index.terms, index.n_docs, index.avgdl,
-                          queries(spark, tables_dir), k, k1, b)
+                          queries(spark, tables_dir), k, k1, b, index.term_buckets)
 
 
 def bm25_search(spark: SparkSession, tables_dir: str, k: int = 100, k1: float = lx.DEFAULT_K1,
