@@ -197,11 +197,15 @@ def place_cuts(lens: np.ndarray, sims, threshold: float, min_chars: int, max_cha
     return np.asarray(cuts, dtype=np.int64)
 
 
-def _cut_udf(threshold: float, min_chars: int, max_chars: int):
+def _cut_udf(threshold: float, min_chars: int, max_chars: int, hashed_dims: int | None = None):
+    """Cuts per text from piece lengths and either similarities or, with ``hashed_dims``,
+    the pieces' token buckets (the similarities are then computed in the same pass)."""
     @F.pandas_udf(_CUT_SCHEMA)
     def cut(lens: pd.Series, sims: pd.Series, page_starts: pd.Series) -> pd.DataFrame:
         rows = {k: [] for k in _CUT_SCHEMA.fieldNames()}
         for ln, sm, ps in zip(lens, sims, page_starts):
+            if hashed_dims is not None and ln is not None:
+                sm = _hashed_similarity(list(sm), hashed_dims)
             if ln is None:
                 for k in rows:
                     rows[k].append(None)
@@ -241,11 +245,20 @@ def chunk_arrays(texts: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     """
     has_pages = "page_starts" in texts.columns
     cols = ["paper_id", "raw_text"] + (["page_starts", "page_nos"] if has_pages else [])
-    s = with_sentences(texts.select(*cols), max_chars, embedder_factory)
     page_starts = F.col("page_starts") if has_pages else F.lit(None).cast("array<int>")
     ok = F.col("error").isNull()
-    s = s.withColumn("cuts", F.when(ok, _cut_udf(threshold, min_chars, max_chars)(
-        F.when(ok, F.col("lens")), F.coalesce(F.col("sims"), F.array().cast("array<double>")), page_starts)))
+    if embedder_factory is None:
+        # One Python pass per batch: similarities from token buckets, then the cuts.
+        s = texts.select(*cols).where(has_content("raw_text")).withColumn(
+            "pieces", sentence_pieces(F.col("raw_text"), max_chars))
+        s = s.withColumn("error", F.lit(None).cast("string"))
+        buckets = F.transform("pieces", lambda p: F.transform(tokens(p), lambda t: token_bucket(t, DEFAULT_DIMS)))
+        lens = F.transform("pieces", lambda p: F.length(p))
+        s = s.withColumn("cuts", _cut_udf(threshold, min_chars, max_chars, DEFAULT_DIMS)(lens, buckets, page_starts))
+    else:
+        s = with_sentences(texts.select(*cols), max_chars, embedder_factory)
+        s = s.withColumn("cuts", F.when(ok, _cut_udf(threshold, min_chars, max_chars)(
+            F.when(ok, F.col("lens")), F.coalesce(F.col("sims"), F.array().cast("array<double>")), page_starts)))
     page_nos = F.col("page_nos") if has_pages else F.lit(None).cast("array<int>")
     chunk_arr = F.transform(
         F.arrays_zip(F.col("cuts.first").alias("first"), F.col("cuts.count").alias("count"),

@@ -37,14 +37,16 @@ def prefix_sums(values: Column) -> Column:
     return F.transform(values, lambda _x, i: F.aggregate(F.slice(values, 1, i), F.lit(0), lambda s, y: s + y))
 
 
-def assemble_text(pages: DataFrame) -> DataFrame:
+def assemble_text(pages: DataFrame, distinct: bool = False) -> DataFrame:
     """Full text per paper: ``(paper_id, raw_text, n_pages, page_starts, page_nos)``.
 
-    ``pages`` holds ``(paper_id, page_no, text)`` with one row per page.
+    ``pages`` holds ``(paper_id, page_no, text)`` with one row per page, or identical
+    copies of pages when ``distinct`` is set.
     """
+    gather = F.collect_set if distinct else F.collect_list
     blocks = (pages
               .groupBy("paper_id", F.floor(F.col("page_no") / PAGES_PER_BLOCK).alias("block"))
-              .agg(F.array_sort(F.collect_list(F.struct("page_no", "text"))).alias("p")))
+              .agg(F.array_sort(gather(F.struct("page_no", "text"))).alias("p")))
     lens = F.transform("p", lambda x: F.length(x["text"]) + 1)
     blocks = blocks.select(
         "paper_id", "block",
@@ -72,8 +74,13 @@ def assemble_text(pages: DataFrame) -> DataFrame:
 
 
 def texts_from_cache(page_texts: DataFrame) -> DataFrame:
-    """Assembled texts of every paper in the page cache."""
-    return assemble_text(distinct_pages(page_texts))
+    """Assembled texts of every paper in the page cache.
+
+    Copies of a page are identical rows, so collecting a set per block drops them in the
+    same aggregation that gathers the block's pages (one shuffle fewer than a distinct).
+    """
+    pages = page_texts.select("paper_id", "page_no", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    return assemble_text(pages, distinct=True)
 
 
 def document_stats(page_texts: DataFrame) -> DataFrame:
