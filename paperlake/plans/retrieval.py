@@ -189,3 +189,22 @@ def hybrid_search_run(spark: SparkSession, tables_dir: str, k: int = 10, depth:
     fused = fu.reciprocal_rank_fusion([lexical, dense], k)
     fused.write.mode("overwrite").parquet(f"{out}/run")
     return spark.read.parquet(f"{out}/run")
+
+
+def chunk_bm25_search(spark: SparkSession, tables_dir: str, k: int = 100, k1: float = lx.DEFAULT_K1,
+                      b: float = lx.DEFAULT_B, out_dir: str | None = None) -> DataFrame:
+    """Top-k BM25 passages per query over the semantic chunks of the cached texts.
+
+    Output: ``(query_id, chunk_id, paper_id, score, rank)``. The chunks are indexed like
+    abstracts (one document per chunk), so passages for prompts can be retrieved directly.
+    """
+    from paperlake.operators.chunking import semantic_chunks
+    from paperlake.plans.texts import cached_texts
+    out = out_dir or run_dir(spark, "chunk_index")
+    chunks = semantic_chunks(cached_texts(spark, tables_dir)).select(
+        F.col("chunk_id").alias("paper_id"), "text")
+    index = write_lexical_index(chunks, out)
+    hits = lx.bm25_search(index.postings, index.terms, index.n_docs, index.avgdl,
+                          queries(spark, tables_dir), k, k1, b, index.term_buckets)
+    return hits.select("query_id", F.col("paper_id").alias("chunk_id"),
+                       F.substring_index(F.col("paper_id"), "::chunk_", 1).alias("paper_id"), "score", "rank")
