@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, as DuckDB queries over the input tables.
+"""SQL statements of what the jobs return, as DuckDB queries over the input tables.
 
 Each ``sql/<job>.sql`` file beside this module states what the job of that name returns,
 with the input tables registered as views under their names. They serve as independent
@@ -13,5 +13,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    """``{job name: SQL}`` for every job with reference SQL."""
+    """``{job name: SQL}`` for every job with a SQL statement."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -5,7 +5,7 @@ import pytest
 
 from paperlake.plans import acquisition
 from paperlake.plans.acquisition import Fetch
-from tests import reference as ref
+from tests import rules as ref
 from tests.compare import duckdb_result
 
 NO_WAIT = Fetch(sleep=lambda seconds: None)

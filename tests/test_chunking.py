@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paperlake.plans import chunk
-from tests import reference as ref
+from tests import rules as ref
 
 
 def cached_texts(tables_dir):
