@@ -33,6 +33,9 @@ FETCH_RESULT = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# Downloaded documents are handed back to Spark in small batches, so a task never holds
+# more than this many documents in Python memory.
+OUTPUT_ROWS = 16
 DEFAULT_DELAY = 3.0
 DEFAULT_RETRIES = 3
 DEFAULT_BACKOFF = 2.0
@@ -183,8 +186,8 @@ def fetch_documents(jobs: DataFrame, transport_factory: Callable[[], object],
         ledger = _Ledger(ledger_dir, ctx.partitionId() if ctx else 0, run_id)
         done = ledger.previous()
         transport = transport_factory()
+        out: list[dict] = []
         for pdf in batches:
-            out = []
             for rec in pdf.to_dict("records"):
                 pid = rec["paper_id"]
                 if pid in done:
@@ -195,7 +198,11 @@ def fetch_documents(jobs: DataFrame, transport_factory: Callable[[], object],
                     row = {"paper_id": pid, "pdf_url": rec["pdf_url"], **res}
                     ledger.add(row)
                 out.append(row)
-            ledger.flush()
+                if len(out) >= OUTPUT_ROWS:
+                    yield pd.DataFrame(out, columns=FETCH_RESULT.fieldNames())
+                    out = []
+        ledger.flush()
+        if out:
             yield pd.DataFrame(out, columns=FETCH_RESULT.fieldNames())
 
     return jobs.repartition(n, "pdf_url").mapInPandas(run, FETCH_RESULT)
