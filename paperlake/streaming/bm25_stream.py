@@ -1,8 +1,9 @@
 """Continuous lexical index: postings kept current as harvested entries stream in.
 
 The index keeps one document per paper (its latest feed row) and the postings of exactly
-those documents. A batch recomputes postings only for the papers whose document changed
-and carries every other paper's postings over unchanged.
+those documents, both as hash buckets of the base id. A batch rewrites only the buckets
+its rows fall into, recomputes postings only for papers whose document changed, and
+carries every other paper's postings in those buckets over unchanged.
 """
 
 from __future__ import annotations
@@ -44,16 +45,18 @@ def index_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    docs_root, post_root = f"{target_dir}/docs", f"{target_dir}/postings"
+    docs_state, post_state = _states(spark, target_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = state.latest_before(s, post_root, batch_id)
-        docs = state.read_version(s, docs_root, state.latest_before(s, docs_root, batch_id), FEED_ENTRY)
-        post = state.read_version(s, post_root, prev, POSTINGS)
-        new_docs, new_post = update_index(docs, post, batch)
-        state.write_version(new_docs, docs_root, batch_id)
-        state.write_version(new_post, post_root, batch_id)
+        rows = md.with_ids(batch).select(*md.FEED_COLUMNS, "base_id")
+        touched = docs_state.touched(rows)
+        if not touched:
+            return
+        docs = docs_state.old(batch_id, touched)
+        post = post_state.old(batch_id, touched)
+        new_docs, new_post = update_index(docs, post, rows)
+        docs_state.write(batch_id, touched, md.with_ids(new_docs).select(*md.FEED_COLUMNS, "base_id"))
+        post_state.write(batch_id, touched, new_post)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
@@ -61,5 +64,14 @@ def index_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
     return current_postings(spark, target_dir)
 
 
+DOCS = T.StructType(FEED_ENTRY.fields + [T.StructField("base_id", T.StringType())])
+
+
+def _states(spark: SparkSession, target_dir: str):
+    """Documents and postings, both bucketed by base id, so a batch rewrites the same buckets."""
+    return (state.BucketedState(spark, f"{target_dir}/docs", DOCS, "base_id"),
+            state.BucketedState(spark, f"{target_dir}/postings", POSTINGS, "base_id"))
+
+
 def current_postings(spark: SparkSession, target_dir: str) -> DataFrame:
-    return state.read_current(spark, f"{target_dir}/postings", POSTINGS).select("term", "paper_id", "tf", "dl")
+    return _states(spark, target_dir)[1].current().select("term", "paper_id", "tf", "dl")

@@ -8,6 +8,7 @@ equals the batch choice of each paper's latest row whatever the arrival order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from paperlake.operators import metadata as md
 from paperlake.schemas import FEED_ENTRY
@@ -24,20 +25,22 @@ def upsert_metadata(spark: SparkSession, source_dir: str, target_dir: str, check
                     max_files_per_trigger: int | None = None, source: str = md.DEFAULT_SOURCE) -> DataFrame:
     """Process every file now in ``source_dir`` and return the metadata table.
 
-    The table's state (one feed row per paper) lives in ``<target_dir>/rows``; each
-    micro-batch writes a new complete version from the previous one and its own rows.
+    The table's state (one feed row per paper) lives in ``<target_dir>/rows`` as hash
+    buckets of the base id; a micro-batch rewrites only the buckets its rows fall into.
     """
     reader = spark.readStream.schema(FEED_ENTRY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    rows_root = f"{target_dir}/rows"
+    table = _state(spark, target_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = state.latest_before(s, rows_root, batch_id)
-        current = state.read_version(s, rows_root, prev, FEED_ENTRY)
-        state.write_version(merge_latest(current, batch), rows_root, batch_id)
+        rows = md.with_ids(batch).select(*md.FEED_COLUMNS, "base_id")
+        touched = table.touched(rows)
+        if not touched:
+            return
+        merged = merge_latest(table.old(batch_id, touched), rows)
+        table.write(batch_id, touched, md.with_ids(merged).select(*md.FEED_COLUMNS, "base_id"))
 
     q = (stream.writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint_dir)
@@ -46,6 +49,13 @@ def upsert_metadata(spark: SparkSession, source_dir: str, target_dir: str, check
     return metadata_table(spark, target_dir, source)
 
 
+ROWS = T.StructType(FEED_ENTRY.fields + [T.StructField("base_id", T.StringType())])
+
+
+def _state(spark: SparkSession, target_dir: str) -> state.BucketedState:
+    return state.BucketedState(spark, f"{target_dir}/rows", ROWS, "base_id")
+
+
 def metadata_table(spark: SparkSession, target_dir: str, source: str = md.DEFAULT_SOURCE) -> DataFrame:
     """The current metadata table of an upsert target."""
-    return md.normalize_metadata(state.read_current(spark, f"{target_dir}/rows", FEED_ENTRY), source)
+    return md.normalize_metadata(_state(spark, target_dir).current().select(*md.FEED_COLUMNS), source)

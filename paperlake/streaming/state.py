@@ -49,3 +49,70 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+class BucketedState:
+    """A keyed table kept as hash buckets; a micro-batch rewrites only the buckets it touches.
+
+    Layout under ``root``: ``data/batch=<id>/bucket=<b>/`` holds the rows a batch wrote for
+    bucket ``b``, and ``manifest/batch=<id>`` maps every bucket to the batch holding its
+    current rows. A batch reads the newest manifest older than itself, rewrites its touched
+    buckets and writes its own manifest last, so a replayed batch produces the same folders
+    and readers only ever see complete versions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def bucket(self, col):
+        from pyspark.sql import functions as F
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self, before: int | None) -> dict[int, int]:
+        root = f"{self.root}/manifest"
+        versions = committed_versions(self.spark, root)
+        if before is not None:
+            versions = [v for v in versions if v < before]
+        if not versions:
+            return {}
+        rows = self.spark.read.parquet(version_path(root, versions[-1])).collect()
+        return {int(r["bucket"]): int(r["version"]) for r in rows}
+
+    def _read(self, manifest: dict[int, int], buckets: set[int] | None = None) -> DataFrame:
+        fs, _ = _hadoop_fs(self.spark, self.root)
+        jvm = self.spark.sparkContext._jvm
+        paths = [f"{self.root}/data/batch={v:012d}/bucket={b}" for b, v in sorted(manifest.items())
+                 if buckets is None or b in buckets]
+        paths = [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        """The rows of the newest complete version."""
+        return self._read(self._manifest(None))
+
+    def touched(self, keys: DataFrame) -> set[int]:
+        """Buckets of the distinct keys in ``keys`` (at most ``buckets`` values reach the driver)."""
+        from pyspark.sql import functions as F
+        return {int(r[0]) for r in keys.select(self.bucket(F.col(self.key))).distinct().collect()}
+
+    def old(self, batch_id: int, buckets: set[int]) -> DataFrame:
+        """Rows of ``buckets`` as of the newest version older than ``batch_id``."""
+        return self._read(self._manifest(batch_id), buckets)
+
+    def write(self, batch_id: int, buckets: set[int], rows: DataFrame) -> None:
+        """Store ``rows`` (all rows of ``buckets``) as version ``batch_id``; manifest last."""
+        from pyspark.sql import functions as F
+        new = rows.withColumn("bucket", self.bucket(F.col(self.key)))
+        (new.select(*self.schema.fieldNames(), "bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(version_path(f"{self.root}/data", batch_id)))
+        merged = dict(self._manifest(batch_id))
+        for b in buckets:
+            merged[b] = batch_id
+        frame = self.spark.createDataFrame(sorted(merged.items()), "bucket int, version long")
+        frame.coalesce(1).write.mode("overwrite").parquet(version_path(f"{self.root}/manifest", batch_id))
