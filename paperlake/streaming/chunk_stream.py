@@ -1,7 +1,7 @@
 """Incremental chunking: chunk papers as their extracted pages stream in.
 
-Every batch appends its pages to a page store and re-chunks the papers it touched from all
-of their stored pages, so a paper whose pages arrive over several batches ends up chunked
+Every batch appends its pages to a page store (hash buckets of the paper id) and re-chunks
+the papers it touched from all of their stored pages, reading only the touched buckets, so a paper whose pages arrive over several batches ends up chunked
 from its complete text. Chunks are appended per batch; a paper's current chunks are those
 of the last batch that touched it.
 """
@@ -17,6 +17,7 @@ from paperlake.schemas import CHUNKS, PAGE_TEXT
 from paperlake.streaming import state
 
 CHUNK_COLUMNS = [f.name for f in CHUNKS.fields]
+PAGE_BUCKETS = 64
 
 
 def chunk_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
@@ -31,10 +32,15 @@ def chunk_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        state.write_version(batch.select(*PAGE_TEXT.fieldNames()), pages_root, batch_id)
+        bucket = F.pmod(F.xxhash64("paper_id"), F.lit(PAGE_BUCKETS)).cast("int")
+        (batch.select(*PAGE_TEXT.fieldNames()).withColumn("bucket", bucket)
+         .write.mode("overwrite").partitionBy("bucket").parquet(state.version_path(pages_root, batch_id)))
         done = [v for v in state.committed_versions(s, pages_root) if v <= batch_id]
-        pages = s.read.parquet(pages_root)
-        pages = pages.where(F.col("batch").isin(done)).drop("batch")
+        buckets = sorted({int(r[0]) for r in batch.select(bucket).distinct().collect()})
+        # Only the stored pages of the buckets this batch touches are read.
+        paths = [f"{pages_root}/batch=*/bucket={b}" for b in buckets]
+        pages = (s.read.option("basePath", pages_root).parquet(*paths)
+                 .where(F.col("batch").isin(done)).drop("batch", "bucket"))
         touched = batch.select("paper_id").distinct()
         texts = tx.texts_from_cache(pages.join(touched, "paper_id", "left_semi"))
         state.write_version(ch.semantic_chunks(texts).select(*CHUNK_COLUMNS), chunks_root, batch_id)
