@@ -31,12 +31,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/paperlake/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to Parquet at ``path`` and return the table read back.
 
@@ -45,10 +39,3 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
-    """Number of partitions so that each holds about ``rows_per_partition`` rows."""
-    parallelism = spark.sparkContext.defaultParallelism
-    wanted = -(-max(rows, 1) // max(rows_per_partition, 1))
-    return max(1, min(max(wanted, 1), max(parallelism * 4, wanted)))
