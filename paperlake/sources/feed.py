@@ -72,7 +72,7 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     ``list_name`` is the file name and ``line_no`` the 1-based line position. Each file is
     read whole, which suits hand-made lists; very large id sets belong in a table.
     """
-    files = (spark.read.option("wholetext", True).text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("list_name"), F.col("value")))
     lines = files.select(
         "list_name",
