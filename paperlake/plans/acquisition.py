@@ -21,7 +21,7 @@ from paperlake.operators import metadata as md
 from paperlake.operators import texts as tx
 from paperlake.plans.ingest import feed
 from paperlake.schemas import DOC_PAGES, ERRORS, METADATA, PAGE_TEXT
-from paperlake.session import materialize, run_dir
+from paperlake.session import materialize, run_dir, write_table
 from paperlake.sources.tables import read_table
 from paperlake.sources.transport import replay_transport_factory
 
@@ -258,8 +258,7 @@ def papers_table(spark: SparkSession, tables_dir: str, out_dir: str, settings: F
     meta = meta.select(*METADATA_COLUMNS).dropDuplicates(["paper_id"])
     papers = meta.join(texts, "paper_id", "inner").select(*METADATA_COLUMNS, "raw_text", "cache_hit",
                                                          "page_starts", "page_nos")
-    papers.write.mode("overwrite").parquet(f"{out_dir}/papers")
-    return spark.read.parquet(f"{out_dir}/papers"), a
+    return spark.read.parquet(write_table(papers, f"{out_dir}/papers")), a
 
 
 def build_papers(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

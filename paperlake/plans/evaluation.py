@@ -13,7 +13,7 @@ from paperlake.operators import rag as rg
 from paperlake.operators import rerank as rr
 from paperlake.operators.lexical import rank_top_k
 from paperlake.plans.ingest import feed
-from paperlake.session import run_dir
+from paperlake.session import run_dir, write_table
 from paperlake.sources.tables import read_table
 
 ALPHAS = [round(i / 10, 1) for i in range(11)]
@@ -59,13 +59,11 @@ def evaluate_systems(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or run_dir(spark, "evaluate_systems")
     r, j = runs(spark, tables_dir), judgments(spark, tables_dir)
     per_query = ev.ndcg(r, j, 10).join(ev.recall(r, j, 50), ["run_name", "query_id"])
-    per_query.write.mode("overwrite").parquet(f"{out}/per_query")
-    pq = spark.read.parquet(f"{out}/per_query")
+    pq = spark.read.parquet(write_table(per_query, f"{out}/per_query"))
     summary = pq.groupBy("run_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_queries"),
         F.avg("ndcg").alias("mean_ndcg_10"), F.avg("recall").alias("mean_recall_50"))
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+    return spark.read.parquet(write_table(summary, f"{out}/summary"))
 
 
 def judged_at_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

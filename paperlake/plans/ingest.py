@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paperlake.operators import metadata as md
 from paperlake.schemas import ERRORS, METADATA
-from paperlake.session import run_dir
+from paperlake.session import run_dir, write_table
 from paperlake.sources.feed import export_metadata as _export, ids_from_lines, read_metadata as _read
 from paperlake.sources.tables import read_table, table_path
 
@@ -66,9 +66,9 @@ def validate_feed_entries(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Quarantine failing entries (written with the clean rows) and return the quarantine."""
     out = out_dir or run_dir(spark, "validate_feed_entries")
     quarantine, clean = md.validate_feed_entries(feed(spark, tables_dir))
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out}/clean_entries")
-    return spark.read.parquet(f"{out}/quarantine")
+    version = write_table(quarantine, f"{out}/quarantine")
+    write_table(clean, f"{out}/clean_entries")
+    return spark.read.parquet(version)
 
 
 def latest_papers(spark: SparkSession, tables_dir: str, max_results: int = 1000,
@@ -107,8 +107,8 @@ def ingest_feed_metadata(spark: SparkSession, tables_dir: str, categories: Itera
     """Select, flatten and deduplicate harvested entries; write and return the metadata table."""
     out = out_dir or run_dir(spark, "ingest_feed_metadata")
     meta = select_metadata(feed(spark, tables_dir), categories, start, end, source)
-    meta.select(*[f.name for f in METADATA.fields]).write.mode("overwrite").parquet(f"{out}/metadata")
-    return spark.read.schema(METADATA).parquet(f"{out}/metadata")
+    version = write_table(meta.select(*[f.name for f in METADATA.fields]), f"{out}/metadata")
+    return spark.read.schema(METADATA).parquet(version)
 
 
 def ingest_id_list_metadata(spark: SparkSession, tables_dir: str, source: str = md.DEFAULT_SOURCE,
@@ -122,6 +122,6 @@ def ingest_id_list_metadata(spark: SparkSession, tables_dir: str, source: str =
         F.col("id").alias("paper_id"), F.lit("lookup").alias("stage"),
         F.concat(F.lit("no harvested entry for id in "), F.col("list_name"),
                  F.lit(" line "), F.col("line_no").cast("string")).alias("error"))
-    found.write.mode("overwrite").parquet(f"{out}/metadata")
-    missing.select(*[f.name for f in ERRORS.fields]).write.mode("overwrite").parquet(f"{out}/errors")
-    return spark.read.parquet(f"{out}/metadata")
+    version = write_table(found, f"{out}/metadata")
+    write_table(missing.select(*[f.name for f in ERRORS.fields]), f"{out}/errors")
+    return spark.read.parquet(version)

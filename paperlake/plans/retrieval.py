@@ -9,7 +9,7 @@ from paperlake.operators import dense as dn
 from paperlake.operators import fusion as fu
 from paperlake.operators import lexical as lx
 from paperlake.plans.ingest import feed
-from paperlake.session import run_dir
+from paperlake.session import read_table_version, run_dir, write_table
 from paperlake.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ class LexicalIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        stats = spark.read.parquet(f"{path}/corpus").first()
+        stats = read_table_version(spark, f"{path}/corpus").first()
         self.n_docs = int(stats["n_docs"]) if stats and stats["n_docs"] is not None else 0
         self.avgdl = float(stats["avgdl"]) if stats and stats["avgdl"] is not None else 0.0
         self.term_buckets = int(stats["term_buckets"]) if stats and "term_buckets" in stats.asDict() else None
@@ -27,11 +27,11 @@ class LexicalIndex:
     @property
     def postings(self) -> DataFrame:
         """``(term, paper_id, tf, dl, term_bucket)``."""
-        return self.spark.read.parquet(f"{self.path}/postings")
+        return read_table_version(self.spark, f"{self.path}/postings")
 
     @property
     def terms(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/terms")
+        return read_table_version(self.spark, f"{self.path}/terms")
 
 
 def write_lexical_index(docs: DataFrame, path: str, term_buckets: int = lx.TERM_BUCKETS) -> LexicalIndex:
@@ -43,12 +43,11 @@ def write_lexical_index(docs: DataFrame, path: str, term_buckets: int = lx.TERM_
     """
     spark = docs.sparkSession
     post = lx.postings(docs).withColumn("term_bucket", lx.term_bucket(F.col("term"), term_buckets))
-    (post.repartition("term_bucket").sortWithinPartitions("term")
-     .write.mode("overwrite").partitionBy("term_bucket").parquet(f"{path}/postings"))
-    post = spark.read.parquet(f"{path}/postings")
-    lx.corpus_stats(post).withColumn("term_buckets", F.lit(term_buckets)).write.mode("overwrite").parquet(f"{path}/corpus")
+    write_table(post.repartition("term_bucket").sortWithinPartitions("term"), f"{path}/postings", ["term_bucket"])
+    post = read_table_version(spark, f"{path}/postings")
+    write_table(lx.corpus_stats(post).withColumn("term_buckets", F.lit(term_buckets)), f"{path}/corpus")
     index = LexicalIndex(spark, path)
-    lx.term_statistics(post, index.n_docs).write.mode("overwrite").parquet(f"{path}/terms")
+    write_table(lx.term_statistics(post, index.n_docs), f"{path}/terms")
     return index
 
 
@@ -129,18 +128,16 @@ def _unit_paper_vectors(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     """
     unit = dn.unit_vectors(paper_vectors(spark, tables_dir)).select(
         "paper_id", F.col("embedding").cast("array<float>").alias("embedding"))
-    unit.write.mode("overwrite").parquet(f"{out_dir}/unit_vectors")
-    return spark.read.parquet(f"{out_dir}/unit_vectors")
+    return spark.read.parquet(write_table(unit, f"{out_dir}/unit_vectors"))
 
 
 def write_vector_index(spark: SparkSession, tables_dir: str, out_dir: str, n_cells: int | None = None):
     """Write ``<out_dir>/cells`` and ``<out_dir>/vectors`` (partitioned by cell); return both."""
     vecs = _unit_paper_vectors(spark, tables_dir, out_dir)
     model, n = dn.train_cells(vecs, n_cells)
-    dn.assign_cells(model, vecs).write.mode("overwrite").partitionBy("cell").parquet(f"{out_dir}/vectors")
-    vectors = spark.read.parquet(f"{out_dir}/vectors")
-    dn.cell_table(model, vectors, n).write.mode("overwrite").parquet(f"{out_dir}/cells")
-    return spark.read.parquet(f"{out_dir}/cells"), vectors
+    vectors = spark.read.parquet(write_table(dn.assign_cells(model, vecs), f"{out_dir}/vectors", ["cell"]))
+    cells = spark.read.parquet(write_table(dn.cell_table(model, vectors, n), f"{out_dir}/cells"))
+    return cells, vectors
 
 
 def train_vector_cells(spark: SparkSession, tables_dir: str, n_cells: int | None = None,
@@ -187,8 +184,7 @@ def hybrid_search_run(spark: SparkSession, tables_dir: str, k: int = 10, depth:
     lexical = lexical_run(spark, tables_dir, depth, out_dir=f"{out}/lexical_index")
     dense = dn.exact_search(paper_vectors(spark, tables_dir), query_vectors(spark, tables_dir), depth)
     fused = fu.reciprocal_rank_fusion([lexical, dense], k)
-    fused.write.mode("overwrite").parquet(f"{out}/run")
-    return spark.read.parquet(f"{out}/run")
+    return spark.read.parquet(write_table(fused, f"{out}/run"))
 
 
 def chunk_bm25_search(spark: SparkSession, tables_dir: str, k: int = 100, k1: float = lx.DEFAULT_K1,

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from paperlake.functions.text import has_content, strip_text
 from paperlake.schemas import FEED_ENTRY
+from paperlake.session import write_table
 
 # Atom <entry> elements as the XML reader sees them (attributes are prefixed with '_').
 ATOM_ENTRY = T.StructType([
@@ -83,21 +84,22 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_metadata(metadata: DataFrame, path: str, format: str = "parquet") -> DataFrame:
-    """Write metadata partitioned by primary category, replacing earlier output, and read it back.
+    """Write metadata partitioned by primary category as a new version, and read it back.
 
-    ``format`` is ``parquet`` or ``jsonl``. Timestamps are written and read in UTC. Rows with a
-    null primary category land in Spark's default null partition and read back as null.
+    ``format`` is ``parquet`` or ``jsonl``. The new version replaces earlier output for
+    readers (``paperlake.session.read_table_version``) without deleting it. Timestamps are
+    written and read in UTC. Rows with a null primary category land in Spark's default null
+    partition and read back as null.
     """
     spark = metadata.sparkSession
-    writer = metadata.write.mode("overwrite").partitionBy("primary_category")
-    cols = metadata.columns
     if format == "parquet":
-        writer.parquet(path)
-        back = spark.read.schema(metadata.schema).parquet(path)
+        fmt, options = "parquet", {}
     elif format in ("jsonl", "json"):
-        writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
-        back = (spark.read.schema(metadata.schema)
-                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
+        fmt, options = "json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     else:
         raise ValueError(f"unknown export format: {format}")
-    return back.select(*cols)
+    version = write_table(metadata, path, ["primary_category"], fmt, options)
+    reader = spark.read.schema(metadata.schema).format(fmt)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load(version).select(*metadata.columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paperlake.operators import acquire as aq
 from paperlake.operators import extract as ex
@@ -18,6 +19,13 @@ from paperlake.schemas import FEED_ENTRY, PAGE_TEXT
 from paperlake.session import materialize
 from paperlake.streaming import state
 
+CACHE = T.StructType(PAGE_TEXT.fields + [T.StructField("batch", T.LongType())])
+LOG = T.StructType([
+    T.StructField("paper_id", T.StringType()), T.StructField("cache_hit", T.BooleanType()),
+    T.StructField("attempts", T.IntegerType()), T.StructField("fetched", T.BooleanType()),
+    T.StructField("n_pages", T.IntegerType()), T.StructField("batch", T.LongType()),
+])
+
 
 def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
                    seed_cache_paths: list[str], transport_factory, responses: DataFrame | None = None,
@@ -36,9 +44,7 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
 
     def cached_ids(s: SparkSession, batch_id: int) -> DataFrame:
         frames = [s.read.schema(PAGE_TEXT).parquet(p).select("paper_id") for p in seed_cache_paths]
-        done = [v for v in state.committed_versions(s, cache_root) if v < batch_id]
-        if done:
-            frames.append(s.read.parquet(cache_root).where(F.col("batch").isin(done)).select("paper_id"))
+        frames.append(state.read_batches(s, cache_root, CACHE, below=batch_id).select("paper_id"))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -46,11 +52,11 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        if batch_id in state.committed(s, log_root):
+            return
         jobs = aq.plan_jobs(batch)
-        earlier = [v for v in state.committed_versions(s, log_root) if v < batch_id]
-        if earlier:
-            seen = s.read.parquet(log_root).where(F.col("batch").isin(earlier)).select("paper_id")
-            jobs = jobs.join(seen, "paper_id", "left_anti")
+        seen = state.read_batches(s, log_root, LOG, below=batch_id).select("paper_id")
+        jobs = jobs.join(seen, "paper_id", "left_anti")
         hits = cached_ids(s, batch_id).withColumn("cache_hit", F.lit(True))
         jobs = jobs.join(hits, "paper_id", "left").withColumn("cache_hit", F.coalesce("cache_hit", F.lit(False)))
         jobs = materialize(jobs, f"{target_dir}/jobs/batch={batch_id:012d}")
@@ -63,21 +69,21 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
         arrays = ex.extract_page_arrays(fetched.where("ok").select("paper_id", "content"))
         pages = ex.explode_pages(arrays).select(
             "paper_id", "page_no", "text", F.lit(extractor).alias("extractor"),
-            F.current_timestamp().alias("extracted_at"))
-        state.write_version(pages, cache_root, batch_id)
-        n_pages = s.read.parquet(state.version_path(cache_root, batch_id)).groupBy("paper_id").agg(
+            F.current_timestamp().alias("extracted_at"), F.lit(batch_id).cast("bigint").alias("batch"))
+        folder = state.write_version(pages, cache_root, batch_id)
+        n_pages = s.read.schema(CACHE).parquet(folder).groupBy("paper_id").agg(
             F.count(F.lit(1)).alias("n_pages"))
         log = (jobs.join(fetched.select("paper_id", "attempts", "ok"), "paper_id", "left")
                .join(n_pages, "paper_id", "left")
                .select("paper_id", "cache_hit",
                        F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"),
                        F.coalesce("ok", F.lit(False)).alias("fetched"),
-                       F.coalesce("n_pages", F.lit(0)).cast("int").alias("n_pages")))
+                       F.coalesce("n_pages", F.lit(0)).cast("int").alias("n_pages"),
+                       F.lit(batch_id).cast("bigint").alias("batch")))
         state.write_version(log, log_root, batch_id)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    versions = state.committed_versions(spark, log_root)
-    log = spark.read.parquet(log_root).where(F.col("batch").isin(versions))
-    return log.select(F.col("batch").cast("bigint"), "paper_id", "cache_hit", "attempts", "fetched", "n_pages")
+    log = state.read_batches(spark, log_root, LOG)
+    return log.select("batch", "paper_id", "cache_hit", "attempts", "fetched", "n_pages")

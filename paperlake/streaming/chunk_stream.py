@@ -10,16 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paperlake.operators import chunking as ch
 from paperlake.operators import texts as tx
 from paperlake.schemas import CHUNKS, PAGE_TEXT
+from paperlake.session import path_exists
 from paperlake.streaming import state
 
 CHUNK_COLUMNS = [f.name for f in CHUNKS.fields]
 PAGE_BUCKETS = 64
 
 
+PAGES = T.StructType(PAGE_TEXT.fields + [T.StructField("batch", T.LongType())])
+CHUNK_LOG = T.StructType(CHUNKS.fields + [T.StructField("batch", T.LongType())])
+TOUCHED = T.StructType([T.StructField("paper_id", T.StringType()), T.StructField("batch", T.LongType())])
+
+
 def chunk_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every page file now in ``source_dir`` and return the current chunks."""
@@ -32,19 +39,21 @@ def chunk_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        if batch_id in state.committed(s, touched_root):
+            return
         bucket = F.pmod(F.xxhash64("paper_id"), F.lit(PAGE_BUCKETS)).cast("int")
-        (batch.select(*PAGE_TEXT.fieldNames()).withColumn("bucket", bucket)
-         .write.mode("overwrite").partitionBy("bucket").parquet(state.version_path(pages_root, batch_id)))
-        done = [v for v in state.committed_versions(s, pages_root) if v <= batch_id]
+        rows = batch.select(*PAGE_TEXT.fieldNames()).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        state.write_version(rows.withColumn("bucket", bucket), pages_root, batch_id, ["bucket"])
         buckets = sorted({int(r[0]) for r in batch.select(bucket).distinct().collect()})
         # Only the stored pages of the buckets this batch touches are read.
-        paths = [f"{pages_root}/batch=*/bucket={b}" for b in buckets]
-        pages = (s.read.option("basePath", pages_root).parquet(*paths)
-                 .where(F.col("batch").isin(done)).drop("batch", "bucket"))
+        folders = [p for b, p in state.committed(s, pages_root).items() if b <= batch_id]
+        paths = [f"{f}/bucket={b}" for f in folders for b in buckets if path_exists(s, f"{f}/bucket={b}")]
+        pages = s.read.schema(PAGES).parquet(*paths).drop("batch")
         touched = batch.select("paper_id").distinct()
         texts = tx.texts_from_cache(pages.join(touched, "paper_id", "left_semi"))
-        state.write_version(ch.semantic_chunks(texts).select(*CHUNK_COLUMNS), chunks_root, batch_id)
-        state.write_version(touched, touched_root, batch_id)
+        chunks = ch.semantic_chunks(texts).select(*CHUNK_COLUMNS).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        state.write_version(chunks, chunks_root, batch_id)
+        state.write_version(touched.withColumn("batch", F.lit(batch_id).cast("bigint")), touched_root, batch_id)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
@@ -54,12 +63,8 @@ def chunk_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
 
 def current_chunks(spark: SparkSession, target_dir: str) -> DataFrame:
     """Chunks of each paper from the last committed batch that touched it."""
-    chunks_root, touched_root = f"{target_dir}/chunks", f"{target_dir}/touched"
-    versions = sorted(set(state.committed_versions(spark, chunks_root))
-                      & set(state.committed_versions(spark, touched_root)))
-    if not versions:
-        return spark.createDataFrame([], CHUNKS).select(*CHUNK_COLUMNS)
-    touched = spark.read.parquet(touched_root).where(F.col("batch").isin(versions))
+    touched = state.read_batches(spark, f"{target_dir}/touched", TOUCHED)
+    done = state.committed_versions(spark, f"{target_dir}/touched")
+    log = state.read_batches(spark, f"{target_dir}/chunks", CHUNK_LOG).where(F.col("batch").isin(done))
     last = touched.groupBy("paper_id").agg(F.max("batch").alias("batch"))
-    log = spark.read.parquet(chunks_root).where(F.col("batch").isin(versions))
     return log.join(last, ["paper_id", "batch"], "left_semi").select(*CHUNK_COLUMNS)
