@@ -3,14 +3,14 @@
 from paperlake.plans import ingest, run
 from paperlake.plans.acquisition import Fetch
 from paperlake.schemas import CHUNKS, METADATA
-from paperlake.session import run_dir
+from paperlake.session import read_table_version, run_dir
 
 
 def test_no_category_match_writes_schema(spark, sf001):
     out = run_dir(spark, "empty_test")
     df = ingest.ingest_feed_metadata(spark, sf001, categories=["no.such-category"], out_dir=out)
     assert df.count() == 0
-    assert spark.read.parquet(f"{out}/metadata").schema.fieldNames() == METADATA.fieldNames()
+    assert read_table_version(spark, f"{out}/metadata").schema.fieldNames() == METADATA.fieldNames()
 
 
 def test_empty_run_writes_empty_chunks(spark, sf001):
@@ -18,5 +18,5 @@ def test_empty_run_writes_empty_chunks(spark, sf001):
     chunks = run.run_ingest_to_chunks(spark, sf001, use_id_list=False, categories=["no.such-category"],
                                       out_dir=out, settings=Fetch(sleep=lambda s: None))
     assert chunks.count() == 0
-    assert spark.read.parquet(f"{out}/chunks").schema.fieldNames() == CHUNKS.fieldNames()
-    assert spark.read.parquet(f"{out}/papers").count() == 0
+    assert read_table_version(spark, f"{out}/chunks").schema.fieldNames() == CHUNKS.fieldNames()
+    assert read_table_version(spark, f"{out}/papers").count() == 0
