@@ -8,6 +8,7 @@ then the latest ``harvested_at``; remaining ties are identical rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,13 +42,25 @@ def search_metadata(raw: DataFrame, categories: Iterable[str] = ("cs.CL",),
     return out.where(where) if where is not None else out
 
 
+def _utc_bound(value) -> Column:
+    """A bound as a timestamp: datetimes as given, strings in UTC unless they carry an offset."""
+    if isinstance(value, str):
+        has_offset = re.search(r"(Z|[+-][0-9]{2}:?[0-9]{2})$", value)
+        text = value if has_offset else (value if "T" in value or " " in value else value + "T00:00:00") + "Z"
+        return F.lit(text).cast("timestamp")
+    return F.lit(value).cast("timestamp")
+
+
 def filter_date_range(df: DataFrame, start=None, end=None, on: str = "published") -> DataFrame:
-    """Rows with ``start <= on < end``; a missing bound is not checked, a null ``on`` is dropped."""
+    """Rows with ``start <= on < end``; a missing bound is not checked, a null ``on`` is dropped.
+
+    Comparisons stay on the raw column, so they are pushed into the Parquet scan.
+    """
     cond = F.col(on).isNotNull()
     if start is not None:
-        cond = cond & (F.col(on) >= F.lit(start).cast("timestamp"))
+        cond = cond & (F.col(on) >= _utc_bound(start))
     if end is not None:
-        cond = cond & (F.col(on) < F.lit(end).cast("timestamp"))
+        cond = cond & (F.col(on) < _utc_bound(end))
     return df.where(cond)
 
 

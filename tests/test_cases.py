@@ -113,3 +113,16 @@ def test_ndcg_and_recall(spark):
     j = spark.createDataFrame([(1, "a", 1, "j", T0), (1, "b", 1, "j", T0)], JUDGMENT)
     assert round(ev.ndcg(run, j, 10).first().ndcg, 6) == 0.386853
     assert ev.recall(run, j, 50).first().recall == pytest.approx(0.5)
+
+
+def test_date_bounds_are_utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(f"http://x/abs/2401.0000{i}v1", "t", [], "s", "cs.CL", ["cs.CL"], p, p, None, None, None, None, p)
+                for i, p in enumerate([dt.datetime(2024, 1, 1, 2, 0), dt.datetime(2024, 1, 2, 12, 0)])]
+        raw = spark.createDataFrame(rows, FEED_ENTRY)
+        kept = md.filter_date_range(raw, "2024-01-01", "2024-01-02T00:00:00").collect()
+        assert [r.entry_id[-12:] for r in kept] == ["2401.00000v1"]
+        assert md.filter_date_range(raw, "2024-01-02T00:00:00+00:00").count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
