@@ -9,7 +9,6 @@ carries every other paper's postings in those buckets over unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paperlake.functions.ids import base_id

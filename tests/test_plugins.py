@@ -1,7 +1,6 @@
 """Plug points: a supplied extractor, embedder and pair scorer, including failures."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from paperlake.operators import chunking as ch
 from paperlake.operators import extract as ex
