@@ -156,6 +156,8 @@ def fetch_one(url: str | None, context: dict, transport, sleep: Callable[[float]
         err = f"incomplete transfer: {len(resp.content)} of {resp.declared_length} bytes"
     elif resp.status == 200:
         err = "empty response body"
+    elif resp.status is None:
+        err = "no response"
     else:
         err = f"HTTP {resp.status}"
     return {"attempts": retries, "ok": False, "content": None, "last_status": resp.status, "error": err}

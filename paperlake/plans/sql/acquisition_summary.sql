@@ -23,6 +23,7 @@ outcome AS (SELECT j.paper_id,
                                 WHEN r.status = 200 AND r.content IS NOT NULL
                                   THEN 'incomplete transfer: ' || octet_length(r.content) || ' of ' || r.content_length || ' bytes'
                                 WHEN r.status = 200 THEN 'empty response body'
+                                WHEN r.status IS NULL THEN 'no response'
                                 ELSE 'HTTP ' || r.status END
                     FROM req r WHERE r.paper_id = j.paper_id AND r.k = 3) AS last_error,
                    j.pdf_url

@@ -1,6 +1,5 @@
 """Cell index laws and approximate search against exact search on the sf0.01 tables."""
 
-
 import numpy as np
 
 from paperlake.operators import dense as dn
