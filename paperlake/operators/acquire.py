@@ -36,6 +36,7 @@ FETCH_RESULT = T.StructType([
 # Downloaded documents are handed back to Spark in small batches, so a task never holds
 # more than this many documents in Python memory.
 OUTPUT_ROWS = 16
+MAX_TASKS_PER_CORE = 16
 DEFAULT_DELAY = 3.0
 DEFAULT_RETRIES = 3
 DEFAULT_BACKOFF = 2.0
@@ -170,15 +171,17 @@ def fetch_documents(jobs: DataFrame, transport_factory: Callable[[], object],
                     ledger_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Download each job's document: ``(paper_id, pdf_url, attempts, ok, content, last_status, error)``.
 
-    Jobs are hash-partitioned by URL into ``partitions`` tasks (default: four per core, so
-    the scheduler balances tasks that spend their time waiting), and answers for one URL
-    are counted in one place. Each task pauses ``delay`` after every download, so the request
+    Jobs are range-partitioned by URL into ``partitions`` tasks (default: one task per job,
+    at least one per core and at most ``MAX_TASKS_PER_CORE`` per core), so tasks that spend
+    their time waiting stay short and a long one never starts last; answers for one URL are
+    counted in one place. Each task pauses ``delay`` after every download, so the request
     rate is at most ``running tasks / delay`` per second. Other job columns reach the transport as context.
     With ``ledger_dir``, every finished job is recorded on shared storage right away; a
     retried task reuses those records instead of requesting again (see ``_Ledger``).
     """
     spark = jobs.sparkSession
-    n = partitions or 4 * spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    n = partitions or max(cores, min(jobs.count(), MAX_TASKS_PER_CORE * cores))
     run_id = run_id or uuid.uuid4().hex
     context_cols = [c for c in jobs.columns if c not in ("paper_id", "pdf_url")]
 
@@ -207,7 +210,10 @@ def fetch_documents(jobs: DataFrame, transport_factory: Callable[[], object],
         if out:
             yield pd.DataFrame(out, columns=FETCH_RESULT.fieldNames())
 
-    return jobs.repartition(n, "pdf_url").mapInPandas(run, FETCH_RESULT)
+    # Range partitioning spreads the URLs evenly over the tasks (hashing would pile several
+    # slow jobs into some tasks); a retried task reads the same shuffle output, so it sees
+    # the same jobs and finds its own ledger files.
+    return jobs.repartitionByRange(n, "pdf_url").mapInPandas(run, FETCH_RESULT)
 
 
 def split_failures(df: DataFrame, stage: str) -> tuple[DataFrame, DataFrame]:
