@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
@@ -13,7 +15,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate and output tables below it, so every executor can read
-    them back and lineage can be cut without relying on executor-local storage.
+    them back and lineage can be cut without relying on executor-local storage. A session
+    without executors of its own gets a temporary folder if it names none.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -21,6 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
