@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from paperlake.session import materialize, run_dir
 
 #: Bytes of text in a trie before it is emptied.
-TRIE_BYTES = 32_000_000
+TRIE_BYTES = 16_000_000
 _BLANKS = b"\t\n\x0b\x0c\r "
 
 
@@ -31,6 +31,10 @@ def normalised(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").translate(None, _BLANKS)
 
 
+def _content_hash(key: bytes) -> int:
+    return xxhash.xxh64_intdigest(key) - 2**63
+
+
 class Node:
     __slots__ = ("label", "below", "owner")
 
@@ -57,7 +61,7 @@ class PatriciaTrie:
         self.root, self.size = Node(b""), 0
 
     def insert(self, text: bytes, owner: list) -> list:
-        """Add ``owner`` (rank, copies, ...) and return the owner that ``text`` has now."""
+        """Add ``owner`` ``[rank, copies, ...]`` and return the owner that ``text`` has now."""
         node, at = self.root, 0
         while at < len(text):
             child = node.below.get(text[at])
@@ -89,35 +93,65 @@ class PatriciaTrie:
             nodes.extend(node.below.values())
 
 
-def _owners(id_at: int, text_at: int, sorted_keys: bool):
-    """Rows ``(length, hash, copies, row)``: of equal texts, one with the row that stays."""
-    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _owner_rows(owners: list[list], kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([o[1] for o in owners], pa.int64()), pa.array([o[2].as_py() for o in owners], kind)],
+                                      ["copies", "row"])
+
+
+def _owner_digests(owners: list[list], kind: pa.DataType) -> pa.RecordBatch:
+    """Of rows that are an id and a text."""
+    rows = [list(o[2].as_py().values()) for o in owners]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[0] for r in rows], pa.int64()), pa.array([hashlib.sha256(normalised(r[1])).digest() for r in rows], pa.binary()),
+         pa.array([o[1] for o in owners], pa.int64())], ["keep_id", "sha", "group_size"])
+
+
+def _merge_copies(id_at: int, text_at: int, finish, sorted_keys: bool):
+    """Of rows ``(copies, row)``, what ``finish`` makes of the one that stays of equal texts."""
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, seen, last, kind = PatriciaTrie(), 0, None, None
 
         def emptied() -> Iterator[pa.RecordBatch]:
             out = list(trie.owners())
-            for i in range(0, len(out), 2000):
-                part = out[i:i + 2000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([o[2] for o in part], pa.int64()), pa.array([o[3] for o in part], pa.int64()),
-                     pa.array([o[1] for o in part], pa.int64()), pa.array([o[4].as_py() for o in part], kind)],
-                    ["length", "hash", "copies", "row"])
+            for i in range(0, len(out), 500):
+                yield finish(out[i:i + 500], kind)
 
-        for batch in batches:
-            rows, copies = batch.column(0), batch.column(1).to_pylist()
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+            copies, rows = batch.column(0).to_pylist(), batch.column(1)
             kind = rows.type
             for row, name, text, n in zip(rows, rows.field(id_at).to_pylist(), rows.field(text_at).to_pylist(), copies):
                 key = normalised(text)
-                mark = (len(key), xxhash.xxh64_intdigest(key) - 2**63)
+                mark = len(key), _content_hash(key)
                 if seen > TRIE_BYTES and (not sorted_keys or mark != last):
                     yield from emptied()
                     trie, seen = PatriciaTrie(), 0
-                rank = (-len(text or ""), name is None, name)
-                trie.insert(key, [rank, n, *mark, row])
-                seen, last = seen + len(text or "") + 100, mark
+                trie.insert(key, [(-len(text or ""), name is None, name), n, row])
+                seen, last = seen + len(key) + 200, mark
         if kind is not None:
             yield from emptied()
-    return owners
+    return merged
+
+
+def _with_keys(text_at: int):
+    """Rows with the length and content hash of their texts in front."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [normalised(t.as_py()) for t in batch.column(1).field(text_at)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(len, keys), pa.int64()), pa.array(map(_content_hash, keys), pa.int64()), *batch.columns],
+                ["length", "hash", "copies", "row"])
+    return keyed
+
+
+def _owners(docs: DataFrame, id_col: str, text_col: str, finish, out: T.StructType | str | None = None) -> DataFrame:
+    names = docs.columns
+    rows = docs.select(F.lit(1).cast("long").alias("copies"), F.struct(*(docs[c] for c in names)).alias("row"))
+    at = names.index(id_col), names.index(text_col)
+    keyed = T.StructType([T.StructField("length", T.LongType()), T.StructField("hash", T.LongType()), *rows.schema])
+    local, keys = _merge_copies(*at, _owner_rows, False), _with_keys(at[1])
+    dealt = (rows.mapInArrow(lambda batches: keys(local(batches)), keyed).repartition("length", "hash")
+             .sortWithinPartitions("length", "hash").select("copies", "row"))
+    return dealt.mapInArrow(_merge_copies(*at, finish, True), out or rows.schema)
 
 
 def owners_of_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,14 +160,7 @@ def owners_of_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The longest original text stays, then the smallest id; a null text counts as empty, a null
     id as the largest. Rows that repeat an id and text are copies like any other.
     """
-    names = docs.columns
-    rows = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), F.lit(1).cast("long").alias("copies"))
-    inner = T.StructType([T.StructField("length", T.LongType()), T.StructField("hash", T.LongType()),
-                          T.StructField("copies", T.LongType()), rows.schema["row"]])
-    at = names.index(id_col), names.index(text_col)
-    local = rows.mapInArrow(_owners(*at, False), inner)
-    dealt = local.repartition("length", "hash").sortWithinPartitions("length", "hash").select("row", "copies")
-    return dealt.mapInArrow(_owners(*at, True), inner).select("copies", "row")
+    return _owners(docs, id_col, text_col, _owner_rows)
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,14 +179,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sha, pa.binary())], ["doc_id", "sha"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    owners = owners_of_texts(texts).select(F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"), "copies")
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for out in digests([batch]):
-                yield pa.RecordBatch.from_arrays([*out.columns, batch.column(2)], ["keep_id", "sha", "group_size"])
-
-    kept = materialize(owners.mapInArrow(named, "keep_id long, sha binary, group_size long"),
+    kept = materialize(_owners(texts, "doc_id", "text", _owner_digests, "keep_id long, sha binary, group_size long"),
                        f"{run_dir(docs.sparkSession, 'exact-copies')}/owners")
     return texts.mapInArrow(digests, "doc_id long, sha binary").join(kept, "sha").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -1,4 +1,4 @@
-"""Connected components of link tables, for the operators that group near copies."""
+"""Helpers of several operators: connected components of link tables, bounded samples."""
 
 from __future__ import annotations
 
@@ -60,3 +60,13 @@ def linked_components(spark: SparkSession, links: DataFrame) -> DataFrame:
                    .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct())
         edges = materialize(redrawn, f"{folder}/links-{step}")
     return joined
+
+
+def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, never more: those of lowest hash of ``keys``.
+
+    Tasks drop the others where they read them, so no task sends more than its share.
+    """
+    share = min(1.0, 0.95 * rows / max(1, df.count()))
+    place = F.shiftrightunsigned(F.xxhash64(*keys), 11).cast("double") / 2.0**53
+    return df.where(place <= share).limit(rows)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.graph import linked_components, spanning_links
+from paperlake.llm.graph import bounded_sample, linked_components, spanning_links
 from paperlake.session import materialize, run_dir
 
 #: Vectors the codebooks are fitted on.
@@ -174,7 +174,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.999,
              .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
              .withColumn("node", F.monotonically_increasing_id()))
     nodes = materialize(nodes, f"{folder}/nodes")
-    sample = nodes.orderBy(F.xxhash64("vector"), "label").limit(SAMPLE_VECTORS).select("vector").toArrow()
+    sample = bounded_sample(nodes.select("vector"), SAMPLE_VECTORS, "vector").toArrow()
     sample = _unit(sample.column(0).combine_chunks(), width)
     if width < 2:
         sample = np.hstack([sample, np.zeros_like(sample)])

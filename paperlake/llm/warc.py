@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.llm.graph import bounded_sample
 from paperlake.session import materialize, run_dir
 
 #: An empty skippable frame, which parts the frames in files that Spark writes.
@@ -74,7 +75,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, id_col: st
     repeated = (rows.where("digest is not null").groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n"))
                 .where("n > 1 and original is not null").drop("n"))
     repeated = materialize(repeated, f"{run_dir(spark, 'archives')}/repeated")
-    sample = rows.select("id", "url", "payload").orderBy(F.xxhash64("id"), "url").limit(SAMPLE_PAGES).collect()
+    sample = bounded_sample(rows.select("id", "url", "payload"), SAMPLE_PAGES, "id").collect()
     shared = spark.sparkContext.broadcast(train_dictionary([build_record(r.id, r.url, bytes(r.payload)) for r in sample]))
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
