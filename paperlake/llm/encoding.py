@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,12 @@ from pyspark.sql import SparkSession
 
 #: White space as the tokenizers' split patterns see it.
 _BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the blank before it, or blanks between words.
-_CHUNK = re.compile(f" ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
+#: Letters and signs at whose borders the tokenizers part a word. An apostrophe may join its sides,
+#: and a dotted capital I becomes two characters in lower case.
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ž", "!-&(-@\\[-`{-~"
+#: Letters or signs with the blank before them, any other word or its rest whole, or blanks.
+_CHUNK = re.compile(f" ?[{_LETTERS}]++(?=[{_SIGNS}{_BLANKS}]|$)| ?[{_SIGNS}]++(?=[{_LETTERS}{_BLANKS}]|$)"
+                    f"| ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
 REMEMBERED_WORDS = 700_000
 _JOINED_WORDS = 500
 
@@ -21,8 +26,8 @@ _JOINED_WORDS = 500
 class TextEncoder:
     """Token ids of texts; each distinct word is tokenized once while it is remembered.
 
-    Byte-level and lower-casing word BPE tokenizers split texts at blanks before they merge
-    anything, so a text's ids are its words' ids in a row. ``encode`` uses this for speed; the
+    Byte-level and lower-casing word BPE tokenizers split texts at blanks, and between letters
+    and signs, before they merge anything, so a text's ids are its words' ids in a row. The
     result equals encoding each text whole. Strings of special tokens are ordinary text.
     """
 
@@ -42,8 +47,6 @@ class TextEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
         plain = [w for w in words if self.mark not in w and not w.isspace()] if len(self.mark_ids) == 1 else []
         for i in range(0, len(plain), _JOINED_WORDS):
             part = plain[i:i + _JOINED_WORDS]
@@ -58,22 +61,18 @@ class TextEncoder:
             if word not in self.known:
                 self.known[word] = np.array(self._ids(word), "<u4").tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; a null text has none."""
-        words = _CHUNK.findall(text or "")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn([w for w in dict.fromkeys(words) if w not in self.known])
-        return b"".join([self.known[w] if w in self.known else np.array(self._ids(w), "<u4").tobytes() for w in words])
-
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """``encode`` for many texts, learning their new words together."""
-        for i in range(0, len(texts), 200):
-            new = {w for t in texts[i:i + 200] for w in _CHUNK.findall(t or "") if w not in self.known}
+    def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
+        for i in range(0, len(texts), 100):
+            parts = [_CHUNK.findall(t or "") for t in texts[i:i + 100]]
+            new = set().union(*parts).difference(self.known)
             if new:
+                if len(self.known) + len(new) > REMEMBERED_WORDS:
+                    self.known.clear()
+                    new = set().union(*parts)
                 self._learn(list(new))
-            yield from map(self.encode, texts[i:i + 200])
+            for words in parts:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
