@@ -3,7 +3,8 @@
 Downloads are side effects inside a lazy plan, so the fetch stage is written once and read
 back (``paperlake.session.materialize``) before anything else looks at it. Within a task,
 finished requests are also recorded in a ledger on shared storage; a retried task reads the
-ledger and reuses those answers, so each URL is requested once even when tasks fail.
+ledger and reuses those answers, so each URL is requested once even when tasks fail. Later runs
+take every document that the ledger holds from there.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paperlake.functions.text import safe_name
 from paperlake.operators.metadata import latest_rows
+from paperlake.session import path_exists
 from paperlake.sources.transport import Response
 
 FETCH_RESULT = T.StructType([
@@ -45,7 +47,7 @@ DEFAULT_BACKOFF = 2.0
 def plan_jobs(raw: DataFrame, raw_dir: str = "") -> DataFrame:
     """One work item per paper (latest version): URL and cache file paths of the text layout."""
     prefix = f"{raw_dir.rstrip('/')}/" if raw_dir else ""
-    latest = latest_rows(raw).select(F.col("short_id").alias("paper_id"), "pdf_url")
+    latest = latest_rows(raw, columns=["pdf_url"]).select(F.col("short_id").alias("paper_id"), "pdf_url")
     return latest.select(
         "paper_id", "pdf_url",
         F.concat(F.lit(prefix + "pdfs/"), safe_name("paper_id"), F.lit(".pdf")).alias("pdf_path"),
@@ -77,7 +79,11 @@ def _local_path(path: str) -> str:
 
 
 class _Ledger:
-    """Fetch results of one partition, recorded in files on shared storage."""
+    """Fetch results of one partition, recorded in files on shared storage.
+
+    A retried task of the same run repeats no request. Later runs read the ledger with
+    ``recorded_downloads``.
+    """
 
     def __init__(self, root: str | None, partition: int, run_id: str = "", flush_every: int = 1):
         self.root = root
@@ -93,10 +99,7 @@ class _Ledger:
             self.fs.create_dir(self.base, recursive=True)
 
     def previous(self) -> dict[str, dict]:
-        """Earlier results to reuse: every success, and failures of this same run.
-
-        A task retried within a run repeats no request; a later run retries old failures.
-        """
+        """What an earlier attempt of this task has done."""
         if not self.fs:
             return {}
         import pyarrow.fs as pafs
@@ -107,7 +110,7 @@ class _Ledger:
             if name.startswith(prefix) and name.endswith(".parquet"):
                 with self.fs.open_input_file(info.path) as f:
                     for row in pq.read_table(f).to_pylist():
-                        if row["ok"] or row.get("run_id") == self.run_id:
+                        if row.get("run_id") == self.run_id:
                             done[row["paper_id"]] = {k: row[k] for k in FETCH_RESULT.fieldNames()}
         return done
 
@@ -137,6 +140,19 @@ _LEDGER_SCHEMA = pa.schema([
 ])
 
 
+def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Every finished request of all runs, with its ``run_id``; empty where there was none."""
+    schema = T.StructType([*FETCH_RESULT.fields, T.StructField("run_id", T.StringType())])
+    if not path_exists(spark, ledger_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(ledger_dir)
+
+
+def recorded_downloads(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """One row of ``FETCH_RESULT`` per document that any run has downloaded."""
+    return read_ledger(spark, ledger_dir).where("ok").dropDuplicates(["paper_id"]).drop("run_id")
+
+
 def fetch_one(url: str | None, context: dict, transport, sleep: Callable[[float], None],
               retries: int, backoff: float, delay: float) -> dict:
     """Request ``url`` up to ``retries`` times, waiting ``backoff * 2**(k-1)`` after failure k."""
@@ -144,7 +160,10 @@ def fetch_one(url: str | None, context: dict, transport, sleep: Callable[[float]
         return {"attempts": 0, "ok": False, "content": None, "last_status": None, "error": "no document URL"}
     resp = Response(None, None, None, "not requested")
     for attempt in range(1, retries + 1):
-        resp = transport.request(url, context)
+        try:
+            resp = transport.request(url, context)
+        except Exception as e:  # a request that fails costs only its own document
+            resp = Response(None, None, None, f"{type(e).__name__}: {e}")
         if resp.complete():
             sleep(delay)
             return {"attempts": attempt, "ok": True, "content": resp.content,

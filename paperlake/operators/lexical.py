@@ -24,7 +24,7 @@ def term_bucket(term: Column, buckets: int = TERM_BUCKETS) -> Column:
 
 def abstract_corpus(raw: DataFrame) -> DataFrame:
     """``(paper_id, text)``: title and abstract of each paper's latest feed row."""
-    latest = latest_rows(raw)
+    latest = latest_rows(raw, columns=["title", "summary"])
     text = F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" "), F.coalesce(F.col("summary"), F.lit("")))
     return latest.select(F.col("short_id").alias("paper_id"), text.alias("text"))
 

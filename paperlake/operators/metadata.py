@@ -81,15 +81,17 @@ def normalize_metadata(raw: DataFrame, source: str = DEFAULT_SOURCE) -> DataFram
     )
 
 
-def latest_rows(raw: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def latest_rows(raw: DataFrame, extra: dict[str, Column] | None = None,
+                columns: Iterable[str] = FEED_COLUMNS) -> DataFrame:
     """One feed row per paper (base id): highest version, then latest updated, then harvest.
 
     Uses ``max_by`` in a grouped aggregation, so each map task keeps only its best row per
     paper before the shuffle; a paper harvested millions of times costs one row per task.
-    ``extra`` adds further aggregates over all rows of the paper.
+    ``extra`` adds further aggregates over all rows of the paper. Only ``columns`` of the feed
+    are carried along, so the others are never read.
     """
     ided = with_ids(raw)
-    row = F.struct(*[F.col(c) for c in FEED_COLUMNS], "short_id", "version")
+    row = F.struct(*[F.col(c) for c in columns], "short_id", "version")
     key = F.struct(*[F.col(c) for c in _LATEST_KEY])
     aggs = [F.max_by(row, key).alias("_row")]
     for name, expr in (extra or {}).items():
@@ -108,7 +110,7 @@ def dedupe_papers(raw: DataFrame) -> DataFrame:
     kept = latest_rows(raw, extra={
         "n_versions": F.size(F.collect_set("version")),
         "n_rows": F.count(F.lit(1)),
-    })
+    }, columns=["updated"])
     return kept.select(
         "base_id",
         F.col("short_id").alias("paper_id"),
@@ -147,7 +149,7 @@ def resolve_ids(ids: DataFrame, raw: DataFrame) -> DataFrame:
     and ``found``. Both lookups are equi-joins on small distinct tables of the feed.
     """
     known = with_ids(raw).select(F.col("short_id").alias("_exact")).distinct()
-    latest = latest_rows(raw).select(F.col("base_id").alias("_base"), F.col("short_id").alias("_latest"))
+    latest = latest_rows(raw, columns=[]).select(F.col("base_id").alias("_base"), F.col("short_id").alias("_latest"))
     versioned = has_version_suffix(F.col("id"))
     keyed = (ids.withColumn("_k_exact", F.when(versioned, F.col("id")))
                 .withColumn("_k_base", F.when(~versioned, F.col("id"))))
@@ -227,7 +229,8 @@ def latest_papers(raw: DataFrame, max_results: int = 1000,
     shuffled; the final numbering runs over at most ``max_results`` rows.
     """
     rows = search_metadata(raw, categories) if categories else raw
-    papers = latest_rows(rows).select(F.col("short_id").alias("paper_id"), "published", "primary_category")
+    papers = latest_rows(rows, columns=["published", "primary_category"]).select(
+        F.col("short_id").alias("paper_id"), "published", "primary_category")
     top = papers.orderBy(*newest_first(papers)).limit(max_results)
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*newest_first(top)))
     return top.select(rank.cast("int").alias("rank"), "paper_id", "published", "primary_category")
@@ -235,7 +238,7 @@ def latest_papers(raw: DataFrame, max_results: int = 1000,
 
 def page_results(raw: DataFrame, page: int = 0, page_size: int = 100) -> DataFrame:
     """Positions ``page*page_size+1`` to ``(page+1)*page_size`` of the newest-first paper list."""
-    papers = latest_rows(raw).select(F.col("short_id").alias("paper_id"), "published")
+    papers = latest_rows(raw, columns=["published"]).select(F.col("short_id").alias("paper_id"), "published")
     start = page * page_size
     window = papers.orderBy(*newest_first(papers)).offset(start).limit(page_size)
     pos = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*newest_first(window)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -52,19 +52,20 @@ def first_passage_generator() -> Generator:
         out = []
         for p in prompts:
             body = p.split("\n\nPassages:\n", 1)[1] if "\n\nPassages:\n" in p else ""
-            first = body.split("\n\n", 1)[0]
+            first = body.split("\n\n[2] ", 1)[0]
             out.append(first.split("] ", 1)[1] if first.startswith("[") and "] " in first else first)
         return out
     return generate
 
 
 def answer(prompts: DataFrame, generator_factory: Callable[[], Generator] | None = None) -> DataFrame:
-    """Add ``answer`` to each prompt row with a generator factory called once per batch."""
+    """Add ``answer`` to each prompt row with a generator made once per task."""
     factory = generator_factory or first_passage_generator
 
     @F.pandas_udf(T.StringType())
-    def gen(p: pd.Series) -> pd.Series:
+    def gen(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fn = factory()
-        return pd.Series(fn(list(p)))
+        for p in batches:
+            yield pd.Series(fn(list(p)), dtype=object)
 
     return prompts.withColumn("answer", gen("prompt"))

@@ -89,10 +89,9 @@ def document_stats(page_texts: DataFrame) -> DataFrame:
     Computed from page sizes with partial aggregation; the text itself is never assembled.
     The ``n_pages - 1`` joining newlines are added to both sizes.
     """
-    pages = (page_texts.dropDuplicates(["paper_id", "page_no"])
-             .select("paper_id", "page_no",
-                     F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
-                     F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")))
+    size = F.struct(F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
+                    F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    pages = page_texts.groupBy("paper_id", "page_no").agg(F.max(size).alias("size")).select("paper_id", "page_no", "size.*")
     agg = pages.groupBy("paper_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("chars") == 0).cast("int")).alias("n_empty"),
@@ -129,7 +128,7 @@ def stale_cached_versions(page_texts: DataFrame, raw: DataFrame) -> DataFrame:
               .select(F.col("paper_id").alias("cached_id"),
                       base_id("paper_id").alias("base_id"),
                       version("paper_id").alias("cached_version")))
-    latest = latest_rows(raw).select("base_id", F.col("short_id").alias("latest_id"),
+    latest = latest_rows(raw, columns=[]).select("base_id", F.col("short_id").alias("latest_id"),
                                      F.col("version").alias("latest_version"))
     return (cached.join(latest, "base_id")
             .where(F.coalesce(F.col("cached_version"), F.lit(-1)) < F.col("latest_version"))

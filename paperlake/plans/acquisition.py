@@ -21,7 +21,7 @@ from paperlake.operators import metadata as md
 from paperlake.operators import texts as tx
 from paperlake.plans.ingest import feed
 from paperlake.schemas import DOC_PAGES, ERRORS, METADATA, PAGE_TEXT
-from paperlake.session import materialize, run_dir, write_table
+from paperlake.session import materialize, path_exists, run_dir, write_table
 from paperlake.sources.tables import read_table
 from paperlake.sources.transport import replay_transport_factory
 
@@ -41,14 +41,20 @@ def pending_work(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class Fetch:
-    """Settings of the download stage."""
+    """Settings of the download stage.
+
+    Without a transport, the recorded answers are replayed; ``recorded`` hands them to a given
+    transport as well. ``run_id`` marks the run's requests in the ledger.
+    """
 
     transport_factory: Callable[[], object] | None = None
+    recorded: bool = False
     delay: float = aq.DEFAULT_DELAY
     retries: int = aq.DEFAULT_RETRIES
     backoff: float = aq.DEFAULT_BACKOFF
     sleep: Callable[[float], None] = time.sleep
     partitions: int | None = None
+    run_id: str | None = None
 
 
 class TextCache:
@@ -62,10 +68,8 @@ class TextCache:
     def pages(self) -> DataFrame:
         """Every cached page ``(paper_id, page_no, text, extractor, extracted_at)``."""
         frames = [self.spark.read.schema(PAGE_TEXT).parquet(p) for p in self.seed_paths]
-        try:
+        if path_exists(self.spark, self.path):
             frames.append(self.spark.read.schema(PAGE_TEXT).parquet(self.path))
-        except Exception:
-            pass
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -91,15 +95,22 @@ def _jobs(raw: DataFrame, cache: DataFrame, out_dir: str, metadata: DataFrame |
 
 
 def fetch(spark: SparkSession, tables_dir: str, jobs: DataFrame, out_dir: str, settings: Fetch) -> DataFrame:
-    """Download ``jobs`` once; the result is written to ``<out_dir>/fetch`` and read back."""
-    todo = jobs.select("paper_id", "pdf_url")
+    """Download ``jobs`` once; the result is written to ``<out_dir>/fetch`` and read back.
+
+    Documents that an earlier run in the same folder has downloaded are taken from its ledger,
+    however the jobs are partitioned now; earlier failures are tried again.
+    """
+    ledger = f"{out_dir}/ledger"
+    held = materialize(aq.recorded_downloads(spark, ledger), f"{out_dir}/held")
+    todo = jobs.select("paper_id", "pdf_url").join(held.select("paper_id"), "paper_id", "left_anti")
     factory = settings.transport_factory
-    if factory is None:
+    if factory is None or settings.recorded:
         todo = aq.with_recorded_responses(todo, read_table(spark, tables_dir, "url_responses"))
-        factory = replay_transport_factory("responses")
+        factory = factory or replay_transport_factory("responses")
     fetched = aq.fetch_documents(todo, factory, settings.partitions, settings.delay, settings.retries,
-                                 settings.backoff, settings.sleep, ledger_dir=f"{out_dir}/ledger")
-    return materialize(fetched, f"{out_dir}/fetch")
+                                 settings.backoff, settings.sleep, ledger_dir=ledger, run_id=settings.run_id)
+    held = held.join(jobs.select("paper_id"), "paper_id", "left_semi")
+    return materialize(fetched.unionByName(held), f"{out_dir}/fetch")
 
 
 @dataclass
@@ -126,10 +137,8 @@ def acquire(spark: SparkSession, tables_dir: str, out_dir: str, settings: Fetch
     fetched = fetch(spark, tables_dir, todo, out_dir, settings)
     ok, errors = aq.split_failures(fetched, "fetch")
     blobs = ok.select("paper_id", "content")
-    try:
-        blobs = blobs.join(spark.read.parquet(f"{out_dir}/blob_cache").select("paper_id"), "paper_id", "left_anti")
-    except Exception:
-        pass
+    if path_exists(spark, f"{out_dir}/blob_cache"):
+        blobs = blobs.join(spark.read.schema(blobs.schema).parquet(f"{out_dir}/blob_cache").select("paper_id"), "paper_id", "left_anti")
     blobs.write.mode("append").parquet(f"{out_dir}/blob_cache")
     errors.select(*[f.name for f in ERRORS.fields]).write.mode("append").parquet(f"{out_dir}/errors")
     return Acquired(jobs, fetched, out_dir)

@@ -46,8 +46,8 @@ def text_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     sorted in one place; ``accuracy`` 10000 bounds the rank error to 0.01% of the pages.
     """
     pages = (page_cache(spark, tables_dir).where(F.col("text").isNotNull())
-             .dropDuplicates(["paper_id", "page_no"])
-             .select("extractor", F.length("text").alias("len")))
+             .select("paper_id", "page_no", "extractor", F.length("text").alias("len"))
+             .dropDuplicates(["paper_id", "page_no"]))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     agg = pages.groupBy("extractor").agg(F.count(F.lit(1)).alias("n_pages"), q.alias("q"))
     return agg.select("extractor", F.col("n_pages").cast("bigint"),
