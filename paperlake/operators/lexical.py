@@ -77,10 +77,9 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", F.explode(F.array_distinct(tokens("text"))).alias("term"))
 
 
-def bm25_search(index: DataFrame, terms: DataFrame, n_docs: int, avgdl: float, queries: DataFrame,
-                k: int = 100, k1: float = DEFAULT_K1, b: float = DEFAULT_B,
-                term_buckets: int | None = None) -> DataFrame:
-    """Top ``k`` papers per query by BM25: ``(query_id, paper_id, score, rank)``.
+def bm25_scores(index: DataFrame, terms: DataFrame, n_docs: int, avgdl: float, queries: DataFrame,
+                k1: float = DEFAULT_K1, b: float = DEFAULT_B, term_buckets: int | None = None) -> DataFrame:
+    """BM25 score of every document that shares a term with a query: ``(query_id, paper_id, score)``.
 
     ``terms`` holds ``(term, idf)``. Query terms meet the postings in an equi-join on
     ``term`` (and on ``term_bucket`` when the index is partitioned by ``term_buckets``
@@ -96,7 +95,14 @@ def bm25_search(index: DataFrame, terms: DataFrame, n_docs: int, avgdl: float, q
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl").cast("double") / F.lit(float(avgdl)))
     contrib = F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)
-    scored = hits.groupBy("query_id", "paper_id").agg(F.sum(contrib).alias("score"))
+    return hits.groupBy("query_id", "paper_id").agg(F.sum(contrib).alias("score"))
+
+
+def bm25_search(index: DataFrame, terms: DataFrame, n_docs: int, avgdl: float, queries: DataFrame,
+                k: int = 100, k1: float = DEFAULT_K1, b: float = DEFAULT_B,
+                term_buckets: int | None = None) -> DataFrame:
+    """Top ``k`` papers per query by BM25: ``(query_id, paper_id, score, rank)``."""
+    scored = bm25_scores(index, terms, n_docs, avgdl, queries, k1, b, term_buckets)
     return rank_top_k(scored, k).select("query_id", "paper_id", "score", "rank")
 
 

@@ -57,7 +57,11 @@ def assemble_text(pages: DataFrame, distinct: bool = False) -> DataFrame:
             F.transform("p", lambda x: x["page_no"]).alias("page_nos"),
         ).alias("b"))
     blocks = blocks.withColumn("b", F.col("b").withField("len", F.length(F.col("b.text")) + 1))
-    per_paper = (blocks.groupBy("paper_id")
+    # What follows (cutting, hashing) costs far more than its bytes suggest. A named number of
+    # partitions keeps adaptive execution from merging them into a few tasks; the aggregation
+    # reuses this shuffle.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_paper = (blocks.repartition(partitions, "paper_id").groupBy("paper_id")
                  .agg(F.array_sort(F.collect_list("b")).alias("bs")))
     offsets = prefix_sums(F.transform("bs", lambda b: b["len"]))
     # Each block's offset reaches its pages through zip_with, so the offsets are computed

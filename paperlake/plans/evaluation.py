@@ -133,13 +133,18 @@ def latest_harvest_by_short_id(raw: DataFrame) -> DataFrame:
             .agg(F.max_by(row, "harvested_at").alias("r")).select("paper_id", "r.*"))
 
 
-def rerank_cross_encoder(spark: SparkSession, tables_dir: str, name: str = "lexical-es", k: int = 10,
-                         depth: int = 100, scorer_factory=None) -> DataFrame:
-    """Rescore a stored run's candidates with a pair scorer (token overlap by default)."""
+def text_pairs(spark: SparkSession, tables_dir: str, candidates: DataFrame) -> DataFrame:
+    """``candidates`` (``query_id``, ``paper_id``) with the query's text and the paper's title and abstract."""
     docs = latest_harvest_by_short_id(feed(spark, tables_dir)).select(
         "paper_id", F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("summary", F.lit(""))).alias("doc_text"))
     qs = read_table(spark, tables_dir, "search_queries").select("query_id", F.col("text").alias("query_text"))
-    pairs = rr.candidates(run(spark, tables_dir, name), depth).join(docs, "paper_id").join(qs, "query_id")
+    return candidates.join(docs, "paper_id").join(qs, "query_id")
+
+
+def rerank_cross_encoder(spark: SparkSession, tables_dir: str, name: str = "lexical-es", k: int = 10,
+                         depth: int = 100, scorer_factory=None) -> DataFrame:
+    """Rescore a stored run's candidates with a pair scorer (token overlap by default)."""
+    pairs = text_pairs(spark, tables_dir, rr.candidates(run(spark, tables_dir, name), depth))
     return rr.rerank_pairs(pairs, k, scorer_factory)
 
 

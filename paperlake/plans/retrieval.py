@@ -160,14 +160,13 @@ def ann_search(spark: SparkSession, tables_dir: str, k: int = 100, n_cells: int
                n_probe: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Approximate top-k retrieval probing the cells nearest each query.
 
-    ``n_probe`` defaults to a quarter of the cells (at least one); more cells are probed
-    while the probed ones hold fewer than ``4 * k`` vectors.
+    Each query probes exactly ``n_probe`` cells; see ``default_probes`` for the default.
     """
     out = out_dir or run_dir(spark, "vector_index")
     cells, vectors = write_vector_index(spark, tables_dir, out, n_cells)
-    n = cells.count()
-    probe = n_probe or max(1, -(-n // 4))
-    return dn.cell_search(vectors, cells, query_vectors(spark, tables_dir), k, min(probe, n))
+    size = cells.agg(F.count(F.lit(1)).alias("cells"), F.sum("n_members").alias("vectors")).first()
+    probe = n_probe or dn.default_probes(size["cells"], size["vectors"] or 0, k)
+    return dn.cell_search(vectors, cells, query_vectors(spark, tables_dir), k, min(probe, size["cells"]))
 
 
 def validate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,13 @@ QUERY_VECTOR = _struct(("query_id", L), ("model", S), ("embedding", F32),
 SYSTEM_RUN = _struct(("run_name", S), ("query_id", L), ("paper_id", S), ("score", D),
                      ("rank", I), ("produced_at", TS))
 
+# Records of partner repositories, indexed beside the feed.
+PARTNER_ENTRY = _struct(("record_id", L), ("repository", S), ("title", S), ("summary", S), ("deposited_at", TS))
+
+# Encodings of single pages.
+CHUNK_VECTOR = _struct(("paper_id", S), ("page_no", I), ("model", S), ("embedding", F32),
+                       ("token_embeddings", T.ArrayType(F32)), ("encoded_at", TS))
+
 TABLES = {
     "feed_entries": FEED_ENTRY,
     "id_lines": ID_LINE,
@@ -57,6 +64,8 @@ TABLES = {
     "paper_vectors": PAPER_VECTOR,
     "query_vectors": QUERY_VECTOR,
     "system_runs": SYSTEM_RUN,
+    "partner_entries": PARTNER_ENTRY,
+    "chunk_vectors": CHUNK_VECTOR,
 }
 
 # The eleven-column metadata record of one paper.
