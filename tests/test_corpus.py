@@ -45,6 +45,20 @@ def test_one_notice_many_times_and_odd_texts(spark):
     assert none.count() == 0
 
 
+def test_near_copies_among_many_loose_relatives(spark, monkeypatch):
+    """Made-up records of one form: all are 0.79 alike, only the planted pairs are near copies."""
+    monkeypatch.setattr("paperlake.operators.near_copies.CELL_ROWS", 100)
+    day = dt.datetime(2024, 1, 1)
+    form = " ".join(f"form{i}" for i in range(88))
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [(f"a{i:03d}", day, f"{form} {own(f'a{i}', 12)}") for i in range(300)]
+    for i in range(60):
+        rows += [(f"p{i:03d}{side}", day, f"{form} {own(f'both{i}', 2)} {own(f'{side}{i}', 10)}") for side in "bc"]
+    got = near_copies(spark.createDataFrame(rows, "doc_id string, date timestamp, text string"), run_dir(spark, "test")).collect()
+    assert {(r.doc_id, r.copy_of) for r in got} == {(f"p{i:03d}c", f"p{i:03d}b") for i in range(60)}
+    assert len(got) == 60 and all(abs(r.similarity - 90 / 110) < 1e-12 for r in got)
+
+
 def test_chunk_stats_add_up(spark, sf001):
     chunks = chunk.semantic_chunks(spark, sf001).select("paper_id", "text").collect()
     lengths = [len(r.text) for r in chunks]
