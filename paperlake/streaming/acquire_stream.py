@@ -2,7 +2,8 @@
 
 For each micro-batch, the latest version of every paper in the batch becomes a job unless
 its exact id is already in the text cache (including pages added by earlier batches) or an
-earlier batch already acquired it. Jobs are fetched with the usual retries and ledger,
+earlier batch already acquired it. Papers whose download failed in earlier batches are tried
+again with each batch until one succeeds. Jobs are fetched with the usual retries and ledger,
 extracted, and their pages appended to the stream's text cache. The result is the per-batch
 acquisition log.
 """
@@ -24,6 +25,7 @@ LOG = T.StructType([
     T.StructField("paper_id", T.StringType()), T.StructField("cache_hit", T.BooleanType()),
     T.StructField("attempts", T.IntegerType()), T.StructField("fetched", T.BooleanType()),
     T.StructField("n_pages", T.IntegerType()), T.StructField("batch", T.LongType()),
+    T.StructField("pdf_url", T.StringType()),
 ])
 
 
@@ -34,7 +36,8 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
     """Process every feed file now in ``source_dir``; return the acquisition log.
 
     ``responses`` (recorded server answers) is joined to the jobs when the transport replays
-    them. The log has ``(batch, paper_id, cache_hit, attempts, fetched, n_pages)``.
+    them. The log has ``(batch, paper_id, cache_hit, attempts, fetched, n_pages)``, with one row
+    per batch that tried the paper.
     """
     reader = spark.readStream.schema(FEED_ENTRY)
     if max_files_per_trigger:
@@ -54,9 +57,11 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
         s = batch.sparkSession
         if batch_id in state.committed(s, log_root):
             return
-        jobs = aq.plan_jobs(batch)
-        seen = state.read_batches(s, log_root, LOG, below=batch_id).select("paper_id")
-        jobs = jobs.join(seen, "paper_id", "left_anti")
+        jobs = aq.plan_jobs(batch).select("paper_id", "pdf_url")
+        tried = state.read_batches(s, log_root, LOG, below=batch_id)
+        failed = (tried.where("pdf_url IS NOT NULL").groupBy("paper_id")
+                  .agg(F.max_by("pdf_url", "batch").alias("pdf_url")).join(jobs, "paper_id", "left_anti"))
+        jobs = jobs.unionByName(failed).join(tried.where("cache_hit OR fetched").select("paper_id"), "paper_id", "left_anti")
         hits = cached_ids(s, batch_id).withColumn("cache_hit", F.lit(True))
         jobs = jobs.join(hits, "paper_id", "left").withColumn("cache_hit", F.coalesce("cache_hit", F.lit(False)))
         jobs = materialize(jobs, f"{target_dir}/jobs/batch={batch_id:012d}")
@@ -79,7 +84,7 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
                        F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"),
                        F.coalesce("ok", F.lit(False)).alias("fetched"),
                        F.coalesce("n_pages", F.lit(0)).cast("int").alias("n_pages"),
-                       F.lit(batch_id).cast("bigint").alias("batch")))
+                       F.lit(batch_id).cast("bigint").alias("batch"), "pdf_url"))
         state.write_version(log, log_root, batch_id)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
