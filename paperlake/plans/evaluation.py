@@ -158,7 +158,7 @@ def _prompts(spark: SparkSession, tables_dir: str, name: str, k: int, max_chars:
 def rag_prompts(spark: SparkSession, tables_dir: str, name: str = "lexical-es", k: int = 5,
                 max_chars: int = 4000) -> DataFrame:
     """One packed prompt of top abstracts per query of a stored run."""
-    return _prompts(spark, tables_dir, name, k, max_chars)
+    return _prompts(spark, tables_dir, name, k, max_chars).drop("passages")
 
 
 def rag_answers(spark: SparkSession, tables_dir: str, name: str = "lexical-es", k: int = 5,

@@ -87,6 +87,15 @@ def test_answers_keep_blank_lines_of_the_passage():
     assert rag.first_passage_generator()([prompt]) == ["first part\n\nsecond part"]
 
 
+def test_answers_keep_numbered_lists_of_the_passage(spark):
+    passage = "Two sources:\n\n[1] a book\n\n[2] a paper"
+    run_rows = spark.createDataFrame([(1, "p1", 1), (1, "p2", 2), (2, "none", 1)], "query_id long, paper_id string, rank int")
+    passages = spark.createDataFrame([("p1", passage), ("p2", "other")], "paper_id string, passage string")
+    queries = spark.createDataFrame([(1, "q"), (2, "r")], "query_id long, text string")
+    got = rag.answer(rag.pack_prompts(run_rows, passages, queries)).collect()
+    assert {r.query_id: r.answer for r in got} == {1: passage, 2: ""}
+
+
 @pytest.mark.parametrize("job", [md.latest_papers, md.page_results, md.dedupe_papers, aq.plan_jobs])
 def test_newest_rows_read_only_their_columns(spark, sf0001, job):
     plan = job(spark.read.parquet(f"{sf0001}/feed_entries.parquet"))._jdf.queryExecution().executedPlan().toString()
