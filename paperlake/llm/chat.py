@@ -54,11 +54,13 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     ``messages`` has ``tree_id, message_id, parent_id``; ``above`` counts from the leaf up. A
     message without parent, or whose parent is not there, is a root. Round k joins what is found
     with the ancestors 2^k above, so a thread of a thousand replies takes ten rounds. Replies
-    that lead into a circle have no root and are left out.
+    that lead into a circle have no root and are left out. Messages with a null ``tree_id`` are
+    one tree.
     """
     spark = messages.sparkSession
     folder = run_dir(spark, "reply-paths")
-    nodes = messages.select("tree_id", "message_id", "parent_id")
+    # in a struct, a null id equals another
+    nodes = messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id")
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     up = materialize(nodes.join(known, ["tree_id", "parent_id"]).select(
         "tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("ancestor")), f"{folder}/up-0")
@@ -79,7 +81,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         found = materialize(found.unionByName(higher), f"{folder}/found-{step}")
         up = materialize(further, f"{folder}/up-{step}")
     rooted = found.join(roots, ["tree_id", "node"]).select("tree_id", "leaf_id")
-    return found.join(rooted, ["tree_id", "leaf_id"], "left_semi").withColumnRenamed("node", "message_id")
+    return found.join(rooted, ["tree_id", "leaf_id"], "left_semi").select(
+        "tree_id.tree_id", "leaf_id", F.col("node").alias("message_id"), "above")
 
 
 def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -88,12 +91,13 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree_id, message_id, parent_id, role, text, score``. A path's score is the
     mean of its messages' (null counts as 0); ties go to the smallest leaf. Null roles and texts
     are empty, messages without an id are left out, and of rows that share one the smallest in
-    order of their columns stays. ``loss`` holds the spans of the assistant's texts.
+    order of their columns stays. Messages with a null ``tree_id`` are one tree. ``loss`` holds the spans of the assistant's texts.
     """
     first = F.min(F.struct("parent_id", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score"))).alias("m")
     single = messages.where("message_id is not null").groupBy("tree_id", "message_id").agg(first).select("tree_id", "message_id", "m.*")
     single = materialize(single, f"{run_dir(messages.sparkSession, 'reply-trees')}/messages")
-    scored = reply_paths(single).join(single.select("tree_id", "message_id", "role", "text", "score"), ["tree_id", "message_id"])
+    told = single.select(F.struct("tree_id").alias("tree"), "message_id", "role", "text", "score")
+    scored = reply_paths(single).withColumn("tree", F.struct("tree_id")).join(told, ["tree", "message_id"])
     turn = F.struct((-F.col("above")).alias("place"), "role", "text")
     paths = scored.groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("score"), F.sort_array(F.collect_list(turn)).alias("turns"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")

@@ -53,3 +53,11 @@ def test_conversations_keep_every_turn(spark):
     assert found[5].loss_chars == sum(len(t) for _, _, role, t in rows[:41] if role == "assistant")
     assert formatted_conversations(conversations.limit(0)).count() == 0
     assert threads(conversations).count() == len(rows)
+
+
+def test_messages_without_a_tree_are_one_tree(spark):
+    """Made-up turns."""
+    rows = [(None, 1, None, "user", "hello", 1.0), (None, 2, 1, "assistant", "good day", 1.0), (7, 1, None, "user", "hi", 1.0)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    got = {r.tree_id: (r.leaf_id, parse_turns(r.text)) for r in format_trees(messages).collect()}
+    assert got == {None: (2, [("user", "hello"), ("assistant", "good day")]), 7: (1, [("user", "hi")])}
