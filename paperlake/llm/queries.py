@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.llm import chat, exact, mixing, packing, pii, quality, simhash, tokenfiles, vectors, warc
+from paperlake.llm import chat, exact, manifest, mixing, packing, pii, quality, simhash, tokenfiles, vectors, warc, whitening
 from paperlake.session import materialize, run_dir
 
 #: Score from which a document counts as good.
@@ -119,3 +119,23 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and its group of near copies."""
     found = simhash.near_copies(_table(spark, tables_dir, "documents"), shingle=3, max_bits=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings along their 32 leading components, one row per vector and component."""
+    white = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=32)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value")
+    return white.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, held against a copy in which half of them lost their line feeds."""
+    docs = _table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = manifest.build_manifest(docs, fields, claimed=manifest.leaf(*(F.col(f) for f in fields[:-1]), copy))
+    folded = proofs.withColumn("folded_root", manifest.folded_root(F.col("claimed"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
