@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.llm import chat, exact, manifest, mixing, packing, pii, quality, simhash, tokenfiles, vectors, warc, whitening
+from paperlake.llm import chat, exact, manifest, mixing, packing, pii, quality, simhash, tokenfiles, toxicity, vectors, warc, whitening
 from paperlake.session import materialize, run_dir
 
 #: Score from which a document counts as good.
 GOOD_SCORE = 0.3
+#: Score from which a document counts as toxic.
+TOXIC_SCORE = 0.7
 SEQUENCE_TOKENS = 4096
 
 
@@ -139,3 +141,11 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = proofs.withColumn("folded_root", manifest.folded_root(F.col("claimed"), F.col("path")))
     return folded.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether it was held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = toxicity.score(docs, toxicity.train(docs, _table(spark, tables_dir, "labels"), ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
