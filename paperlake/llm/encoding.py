@@ -19,7 +19,10 @@ _LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ž", "!-&(-@\\[-`{-~"
 #: Letters or signs with the blank before them, any other word or its rest whole, or blanks.
 _CHUNK = re.compile(f" ?[{_LETTERS}]++(?=[{_SIGNS}{_BLANKS}]|$)| ?[{_SIGNS}]++(?=[{_LETTERS}{_BLANKS}]|$)"
                     f"| ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
-REMEMBERED_WORDS = 700_000
+#: Memory for known words and their ids. Longer words than ``LONG_WORD`` characters, such as whole
+#: texts without blanks, are tokenized where they occur and not remembered.
+REMEMBERED_BYTES, LONG_WORD = 150_000_000, 64
+_WORD_BYTES = 190  # what a dictionary entry and its two objects take besides their content
 _JOINED_WORDS = 500
 
 
@@ -38,6 +41,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.held = 0
         # words are tokenized many at a time, parted by a character that keeps one id of its own
         newline = self._ids("\n")
         self.mark, self.glue = ("\n", "\n") if len(newline) == 1 else ("\x01", " \x01 ")
@@ -66,13 +70,17 @@ class TextEncoder:
         for i in range(0, len(texts), 100):
             parts = [_CHUNK.findall(t or "") for t in texts[i:i + 100]]
             new = set().union(*parts).difference(self.known)
+            if new and self.held > REMEMBERED_BYTES:
+                self.known.clear()
+                self.held = 0
+                new = set().union(*parts)
             if new:
-                if len(self.known) + len(new) > REMEMBERED_WORDS:
-                    self.known.clear()
-                    new = set().union(*parts)
                 self._learn(list(new))
+                self.held += sum(_WORD_BYTES + 4 * len(w) + len(self.known[w]) for w in new)
             for words in parts:
                 yield b"".join(map(self.known.__getitem__, words))
+            for word in [w for w in new if len(w) > LONG_WORD]:
+                self.held -= _WORD_BYTES + 4 * len(word) + len(self.known.pop(word))
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:

@@ -2,16 +2,16 @@
 
 A file holds one segment and ends with a line feed. All numbers are little-endian::
 
-    4s  b"PIDS"       u32 bits per id     u32 ids per block     u32 blocks
-    u64 documents     u64 ids
+    4s  b"PID2"       u32 bits per id     u32 ids per block     u32 blocks
+    u64 number        u64 documents       u64 ids
     i64[documents]    document ids        u8[documents]  1 where the document id is null
     u64[documents+1]  where each document's ids begin in the segment
     u64[blocks]       where each block begins, in bytes from the first block
     u64[...]          the ids, 64 of them in as many words as an id has bits
 
 Blocks are packed on their own, so any range of ids is read from the blocks it touches.
-Spark writes and reads the files itself: they can lie in any store it knows, a failed task
-leaves none behind, and names in ascending order hold ascending document ids.
+Spark writes and reads the files itself: they can lie in any store it knows, and a failed task
+leaves none behind. Segments in the order of their numbers hold ascending document ids.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from paperlake.session import materialize, run_dir
 
 BLOCK_IDS = 4096
 SEGMENT_IDS = 8_000_000
-_HEAD = "<4sIIIQQ"
+_HEAD = "<4sIIIQQQ"
 
 
 def id_bits(vocabulary: int) -> int:
@@ -64,13 +65,13 @@ def unpack_ids(packed: bytes | memoryview, bits: int, count: int) -> np.ndarray:
     return lanes.reshape(-1)[:count]
 
 
-def build_segment(doc_ids: list[int | None], ids: list[bytes], bits: int) -> bytes:
+def build_segment(doc_ids: list[int | None], ids: list[bytes], bits: int, number: int = 0) -> bytes:
     """A segment of the documents' ids, given as little-endian unsigned 32-bit integers."""
     begins = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype="<u8")
     stream = np.frombuffer(b"".join(ids), "<u4")
     blocks = -(-len(stream) // BLOCK_IDS)
     return b"".join([
-        struct.pack(_HEAD, b"PIDS", bits, BLOCK_IDS, blocks, len(doc_ids), len(stream)),
+        struct.pack(_HEAD, b"PID2", bits, BLOCK_IDS, blocks, number, len(doc_ids), len(stream)),
         np.array([d or 0 for d in doc_ids], "<i8").tobytes(),
         np.array([d is None for d in doc_ids], "u1").tobytes(),
         begins.tobytes(),
@@ -84,8 +85,8 @@ class Segment:
 
     def __init__(self, content: bytes):
         self.data = memoryview(content)
-        magic, self.bits, self.block_ids, blocks, documents, self.n_ids = struct.unpack_from(_HEAD, self.data)
-        if magic != b"PIDS":
+        magic, self.bits, self.block_ids, blocks, self.number, documents, self.n_ids = struct.unpack_from(_HEAD, self.data)
+        if magic != b"PID2":
             raise ValueError("not a token file")
         at = struct.calcsize(_HEAD)
 
@@ -114,10 +115,11 @@ class Segment:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
-                      id_col: str = "doc_id", text_col: str = "text") -> None:
+                      id_col: str = "doc_id", text_col: str = "text", segment_ids: int = SEGMENT_IDS) -> None:
     """Tokenize whole texts and write them to ``path`` in ascending order of their ids.
 
-    ``end_id`` follows each document. A null or empty text is that id alone, documents without
+    ``end_id`` follows each document, and a file ends with the document that brings it to
+    ``segment_ids`` ids. A null or empty text is that id alone, documents without
     an id come first, repeated rows are written as often as they occur, other columns are not
     read, and an empty table makes no segment.
     """
@@ -129,17 +131,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         encoder = text_encoder(shared)
         end = struct.pack("<I", end_id)
         names, streams, held = [], [], 0
+        number = TaskContext.get().partitionId() << 32
 
         def segment() -> pa.RecordBatch:
-            return pa.record_batch({"segment": pa.array([build_segment(names, streams, bits)], pa.binary())})
+            return pa.record_batch({"segment": pa.array([build_segment(names, streams, bits, number)], pa.binary())})
 
         for batch in batches:
             for name, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1).to_pylist())):
                 names.append(name)
                 streams.append(ids + end)
                 held += len(ids) // 4 + 1
-                if held >= SEGMENT_IDS:
+                if held >= segment_ids:
                     yield segment()
+                    number += 1
                     names, streams, held = [], [], 0
         if names:
             yield segment()
@@ -152,14 +156,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, file, file_start, ids)`` per document of the files in ``path``.
+    """``(doc_id, segment, segment_start, ids)`` per document of the files in ``path``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, ``file_start`` how many ids the file
-    has before them.
+    ``ids`` holds little-endian unsigned 32-bit integers, ``segment`` the file's number and
+    ``segment_start`` how many ids the file has before them.
     """
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for content in batch.column(0):
                 if not content.as_py():
                     continue
                 segment = Segment(content.as_py())
@@ -171,25 +175,25 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     raw = segment.ids(int(segment.begins[a]), int(segment.begins[b])).astype("<u4").tobytes()
                     yield pa.record_batch({
                         "doc_id": pa.array(segment.doc_ids[a:b], pa.int64()),
-                        "file": pa.array([file] * (b - a), pa.string()),
-                        "file_start": pa.array(segment.begins[a:b], pa.int64()),
+                        "segment": pa.array([segment.number] * (b - a), pa.int64()),
+                        "segment_start": pa.array(segment.begins[a:b], pa.int64()),
                         "ids": pa.array([raw[4 * x:4 * y] for x, y in zip(cuts, cuts[1:])], pa.binary()),
                     })
                     a = b
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("path", "content").mapInArrow(
-        documents, "doc_id long, file string, file_start long, ids binary")
+    return files.select("content").mapInArrow(
+        documents, "doc_id long, segment long, segment_start long, ids binary")
 
 
 def token_stream_positions(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)``: each document's place in the stream of all files."""
     read = read_token_files(spark, path).select(
-        "doc_id", "file", "file_start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "doc_id", "segment", "segment_start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
     read = materialize(read, f"{run_dir(spark, 'token-positions')}/documents")
-    files = read.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    files = read.groupBy("segment").agg(F.sum("n_tokens").alias("n"))
     # one row per file: a window over all of them stays small
-    before = files.selectExpr("file", "sum(n) over (order by file) - n as before")
-    return read.join(before, "file").select(
-        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids_crc32")
+    before = files.selectExpr("segment", "sum(n) over (order by segment) - n as before")
+    return read.join(before, "segment").select(
+        "doc_id", (F.col("before") + F.col("segment_start")).alias("start"), "n_tokens", "ids_crc32")

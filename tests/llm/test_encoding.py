@@ -64,6 +64,28 @@ def test_token_files_round_trip(spark):
     assert [r.start for r in places] == [sum(p.n_tokens for p in places[:i]) for i in range(len(places))]
 
 
+@needs_tokenizer
+def test_thousands_of_files_keep_their_order(spark):
+    path = f"{run_dir(spark, 'test')}/ids"
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('a ', cast(id % 7 as int)) as text").repartition(1)
+    write_token_files(docs.coalesce(1), path, f"{FOLDER}/byte_bpe_50k.json", end_id=2, segment_ids=1)
+    places = sorted(token_stream_positions(spark, path).collect(), key=lambda r: r.doc_id)
+    assert len({r.segment for r in read_token_files(spark, path).select("segment").collect()}) == 3000
+    assert [r.start for r in places] == np.cumsum([0, *(r.n_tokens for r in places[:-1])]).tolist()
+
+
+@needs_tokenizer
+def test_words_without_blanks_are_not_remembered(monkeypatch):
+    with open(f"{FOLDER}/byte_bpe_50k.json", encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    list(encoder.encode_all([chr(0x4E00 + i) * 2000 for i in range(300)]))
+    assert not encoder.known and not encoder.held
+    monkeypatch.setattr("paperlake.llm.encoding.REMEMBERED_BYTES", 100_000)
+    for i in range(0, 20_000, 100):
+        list(encoder.encode_all([f"w{j}" for j in range(i, i + 100)]))
+        assert encoder.held == sum(190 + 4 * len(w) + len(ids) for w, ids in encoder.known.items()) < 130_000
+
+
 @needs_tokenizer
 def test_no_documents(spark):
     path = f"{run_dir(spark, 'test')}/ids"
