@@ -10,6 +10,7 @@ a cell are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,10 @@ from pyspark.sql import functions as F
 from paperlake.llm.graph import bounded_sample, linked_components, spanning_links
 from paperlake.session import materialize, run_dir
 
-#: Vectors the codebooks are fitted on.
-SAMPLE_VECTORS = 20_000
+#: Vectors the codebooks are fitted on, at least, and for each word.
+SAMPLE_VECTORS, SAMPLE_PER_WORD = 20_000, 16
 #: Vectors filed under one cell before they are dealt to several tasks.
 CELL_ROWS = 2_000
-LARGEST_CODEBOOK = 256
 
 
 def fit_codebook(x: np.ndarray, words: int, seed: int = 0, rounds: int = 12) -> np.ndarray:
@@ -113,10 +113,14 @@ def _visits(grid: Grid, width: int):
     return rows
 
 
-def _compare(width: int, least: float):
-    """Of rows sorted by cell, filed ones first: ``(a, null, links of a)`` and connecting ``(a, b, 0)``."""
+def _compare(grid: Grid, width: int, least: float):
+    """Of rows sorted by cell, filed ones first: ``(a, null, links of a)`` and connecting ``(a, b, 0)``.
+
+    A link counts for the vector that comes to visit, and for the filed one only where that one's
+    own walk does not lead to the visitor's cell, so that each link counts once at either end.
+    """
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, nodes, copies, x = None, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, width))
+        key, nodes, copies, x, shift = None, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, width)), None
         for batch in batches:
             keys = list(zip(*(batch.column(i).to_pylist() for i in (0, 1, 2))))
             visits = batch.column(3).to_numpy(zero_copy_only=False)
@@ -130,7 +134,8 @@ def _compare(width: int, least: float):
                     key, nodes, copies, x = keys[a], nodes[:0], copies[:0], x[:0]
                 middle = a + int((~visits[a:b]).sum())
                 nodes, copies = np.concatenate([nodes, node[a:middle]]), np.concatenate([copies, many[a:middle]])
-                x = np.concatenate([x, unit[a:middle]])
+                if middle > a:
+                    x, shift = np.concatenate([x, unit[a:middle]]), None
                 step = max(1, 2_000_000 // max(1, len(x)))
                 for i in range(middle, b if len(x) else middle, step):
                     who = node[i:min(b, i + step)]
@@ -139,9 +144,14 @@ def _compare(width: int, least: float):
                     if len(linked):
                         p, q = np.nonzero(hit)
                         one, other = spanning_links(who[p], nodes[q])
+                        shift = grid.shifts(x) if shift is None else shift
+                        home = grid.own(unit[i:min(b, i + step)][linked])
+                        first, second = home // len(grid.books[1]), home % len(grid.books[1])
+                        missed = hit[linked] & ~(shift[1][:, second] <= grid.reach - shift[0][:, first]).T
+                        unseen = np.flatnonzero(missed.any(axis=0))
                         for out, part in zip(found, (
-                                [who[linked], one], [np.full(len(linked), -1), other],
-                                [hit[linked] @ copies, np.zeros(len(one), np.int64)])):
+                                [who[linked], nodes[unseen], one], [np.full(len(linked) + len(unseen), -1), other],
+                                [hit[linked] @ copies, many[i:min(b, i + step)][linked] @ missed[:, unseen], np.zeros(len(one), np.int64)])):
                             out.extend(part)
             if found[0]:
                 a, b, n = (np.concatenate(f).astype(np.int64) for f in found)
@@ -149,6 +159,26 @@ def _compare(width: int, least: float):
     return links
 
 
+def _links(nodes: DataFrame, width: int, count: int, least: float, recall: float, folder: str) -> DataFrame:
+    """``_compare`` over all ``count`` nodes, whose vectors have ``width`` values, through a grid of their own."""
+    words = max(2, round((count / 64) ** 0.5))
+    sample = bounded_sample(nodes.select("vector"), max(SAMPLE_VECTORS, SAMPLE_PER_WORD * words), "vector").toArrow()
+    sample = _unit(sample.column(0).combine_chunks(), width)
+    grid = Grid(sample, words, least, recall)
+    label, vector = nodes.schema["label"].dataType.simpleString(), nodes.schema["vector"].dataType.simpleString()
+    filed = nodes.select("label", "node", "copies", "vector").mapInArrow(
+        _visits(grid, width), f"label {label}, node long, copies long, vector {vector}, cell long, visits boolean")
+    held = filed.where("not visits").groupBy("label", "cell").count().select(
+        "label", "cell", F.ceil(F.col("count") / CELL_ROWS).alias("parts"))
+    held = materialize(held, f"{folder}/cells")
+    dealt = filed.join(held, ["label", "cell"]).withColumn(
+        "part", F.explode(F.when(F.col("visits"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+                          .otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts"))))))
+    met = (dealt.select("label", "cell", "part", "visits", "node", "copies", "vector").repartition("label", "cell", "part")
+           .sortWithinPartitions("label", "cell", "part", "visits").mapInArrow(_compare(grid, width, least), "a long, b long, n long"))
+    return materialize(met, f"{folder}/links")
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.999, id_col: str = "vec_id",
                  vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
@@ -156,42 +186,24 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.999,
     Vectors of one label are linked if their cosine is at least ``least``; ``recall`` is the
     share of links at that limit the walk is laid out for (links above it are met more often).
     ``component_id`` is the smallest id reachable over links, which is the one kept. Vectors
-    that are null, zero, hold null or non-finite values or lack a label link with nothing, nor
-    do those of another length than most. Equal vectors are compared once, so copies cost
-    nothing; other columns are not read.
+    that are null, zero, hold null or non-finite values or lack a label link with nothing. Each
+    length of vectors has a grid of its own. Equal vectors are compared once, so copies cost
+    nothing. Rows that share an id are linked like any others, and a null id is never the
+    smallest one of a group unless all are null, and is kept; other columns are not read.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "near-vectors")
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     usable = rows.where(F.col("label").isNotNull() & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
                         & F.exists("vector", lambda v: v != 0))
-    width = usable.groupBy(F.size("vector").alias("w")).count().orderBy(F.desc("count"), "w").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if width is None:
-        return alone
-    width = int(width["w"])
-    nodes = (usable.where(F.size("vector") == width).groupBy("label", "vector")
-             .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    nodes = (usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
              .withColumn("node", F.monotonically_increasing_id()))
     nodes = materialize(nodes, f"{folder}/nodes")
-    sample = bounded_sample(nodes.select("vector"), SAMPLE_VECTORS, "vector").toArrow()
-    sample = _unit(sample.column(0).combine_chunks(), width)
-    if width < 2:
-        sample = np.hstack([sample, np.zeros_like(sample)])
-    words = int(np.clip(round((nodes.count() / 64) ** 0.5), 2, LARGEST_CODEBOOK))
-    grid = Grid(sample, words, least, recall)
-    label, vector = nodes.schema["label"].dataType.simpleString(), nodes.schema["vector"].dataType.simpleString()
-    filed = nodes.select("label", "node", "copies", "vector").mapInArrow(
-        _visits(grid, width), f"label {label}, node long, copies long, vector {vector}, cell long, visits boolean")
-    held = filed.where("not visits").groupBy("label", "cell").count().select(
-        "label", "cell", F.ceil(F.col("count") / CELL_ROWS).alias("parts"))
-    held = materialize(held, f"{folder}/cells")
-    dealt = filed.join(held, ["label", "cell"]).withColumn(
-        "part", F.explode(F.when(F.col("visits"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-                          .otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts"))))))
-    met = (dealt.select("label", "cell", "part", "visits", "node", "copies", "vector").repartition("label", "cell", "part")
-           .sortWithinPartitions("label", "cell", "part", "visits").mapInArrow(_compare(width, least), "a long, b long, n long"))
-    met = materialize(met, f"{folder}/links")
+    widths = nodes.groupBy(F.size("vector").alias("width")).count().orderBy("width").collect()
+    links = [_links(nodes.where(F.size("vector") == w.width), w.width, w["count"], least, recall, f"{folder}/{w.width}") for w in widths]
+    if not links:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    met = reduce(DataFrame.unionByName, links)
     roots = linked_components(spark, met.where("n = 0").select("a", "b"))
     links = met.where("n > 0").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     grouped = (nodes.join(roots, "node", "left").join(links, "node", "left")
