@@ -21,7 +21,7 @@ _CHUNK = re.compile(f" ?[{_LETTERS}]++(?=[{_SIGNS}{_BLANKS}]|$)| ?[{_SIGNS}]++(?
                     f"| ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
 #: Memory for known words and their ids. Longer words than ``LONG_WORD`` characters, such as whole
 #: texts without blanks, are tokenized where they occur and not remembered.
-REMEMBERED_BYTES, LONG_WORD = 150_000_000, 64
+REMEMBERED_BYTES, LONG_WORD = 240_000_000, 64
 _WORD_BYTES = 190  # what a dictionary entry and its two objects take besides their content
 _JOINED_WORDS = 500
 
