@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paperlake.llm.graph import bounded_sample
+
 #: Toxic texts that the network is fitted on, with twice as many others, and the most bytes of one text.
 SAMPLE_TEXTS, SAMPLE_BYTES = 1000, 12_000
 WINDOW, STEP = 32, 16
@@ -284,16 +286,17 @@ def train(docs: DataFrame, labels: DataFrame, where: Column | None = None, sampl
           largest: int = SAMPLE_BYTES) -> Network:
     """Fit on at most ``sample`` toxic texts and twice as many others for which ``where`` holds.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (1 toxic, 0 not, null unknown). Those of lowest id hash
-    are taken among texts of at most ``largest`` bytes, which bounds what the driver holds.
+    ``labels`` has ``doc_id`` and ``toxic`` (1 toxic, 0 not, null unknown). The sample has the ids of
+    lowest hash; texts of more than ``largest`` bytes are left out, which bounds what the driver
+    holds.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null")
     if where is not None:
         known = known.where(where)
+    known = known.select("doc_id", "toxic").distinct()
+    chosen = [bounded_sample(known.where(F.col("toxic") == kind), sample * (2 - kind), "doc_id") for kind in (0, 1)]
     texts = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= largest).select("doc_id", "text")
-    known = texts.join(known.select("doc_id", "toxic").distinct(), "doc_id")
-    rows = [r for kind in (0, 1) for r in known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-            .limit(sample * (2 - kind)).collect()]
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy("toxic", "doc_id", "text").collect()
     return fit_network([r.text for r in rows], [r.toxic for r in rows])
 
 
