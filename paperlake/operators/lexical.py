@@ -14,12 +14,6 @@ from paperlake.operators.metadata import latest_rows
 
 DEFAULT_K1 = 1.2
 DEFAULT_B = 0.75
-TERM_BUCKETS = 32
-
-
-def term_bucket(term: Column, buckets: int = TERM_BUCKETS) -> Column:
-    """Hash bucket of a term; the lexical index is partitioned by it."""
-    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
 
 
 def abstract_corpus(raw: DataFrame) -> DataFrame:
@@ -41,22 +35,18 @@ def postings(docs: DataFrame) -> DataFrame:
             .select("term", "paper_id", F.col("tf").cast("bigint"), "dl"))
 
 
-def corpus_stats(index: DataFrame) -> DataFrame:
-    """One row: ``n_docs`` (documents with a token) and ``avgdl``."""
-    docs = index.select("paper_id", "dl").distinct()
-    return docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
-
-
 def idf(df_col, n_docs) -> F.Column:
     """BM25 idf: ``ln(1 + (N - df + 0.5) / (df + 0.5))``."""
     return F.log(F.lit(1.0) + (n_docs - df_col + F.lit(0.5)) / (df_col + F.lit(0.5)))
 
 
-def term_statistics(index: DataFrame, n_docs: int) -> DataFrame:
-    """``(term, df, cf, idf)``: document frequency, collection frequency and BM25 idf."""
-    stats = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
-    return stats.select("term", F.col("df").cast("bigint"), F.col("cf").cast("bigint"),
-                        idf(F.col("df"), F.lit(float(n_docs))).alias("idf"))
+def block_term_statistics(blocks: DataFrame, n_docs: int) -> DataFrame:
+    """``(term, df, cf, idf)`` of posting blocks: document frequency, collection frequency and BM25 idf.
+
+    Only the blocks' counts are read, not their postings.
+    """
+    stats = blocks.groupBy("term").agg(F.sum("n").alias("df"), F.sum("occurrences").alias("cf"))
+    return stats.select("term", "df", "cf", idf(F.col("df"), F.lit(float(n_docs))).alias("idf"))
 
 
 def rank_top_k(scored: DataFrame, k: int, group: str | list[str] = "query_id", item: str = "paper_id",
@@ -77,33 +67,11 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", F.explode(F.array_distinct(tokens("text"))).alias("term"))
 
 
-def bm25_scores(index: DataFrame, terms: DataFrame, n_docs: int, avgdl: float, queries: DataFrame,
-                k1: float = DEFAULT_K1, b: float = DEFAULT_B, term_buckets: int | None = None) -> DataFrame:
-    """BM25 score of every document that shares a term with a query: ``(query_id, paper_id, score)``.
-
-    ``terms`` holds ``(term, idf)``. Query terms meet the postings in an equi-join on
-    ``term`` (and on ``term_bucket`` when the index is partitioned by ``term_buckets``
-    buckets, so only the buckets holding query terms are read); a small query set is broadcast by adaptive execution after its size is known,
-    a large one is shuffled (skewed common terms are split by the adaptive skew join).
-    """
-    qt = query_terms(queries).join(terms.select("term", "idf"), "term")
-    if term_buckets:
-        qt = qt.withColumn("term_bucket", term_bucket(F.col("term"), term_buckets))
-        hits = qt.join(index, ["term_bucket", "term"])
-    else:
-        hits = qt.join(index, "term")
-    tf = F.col("tf").cast("double")
-    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl").cast("double") / F.lit(float(avgdl)))
-    contrib = F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)
-    return hits.groupBy("query_id", "paper_id").agg(F.sum(contrib).alias("score"))
-
-
-def bm25_search(index: DataFrame, terms: DataFrame, n_docs: int, avgdl: float, queries: DataFrame,
-                k: int = 100, k1: float = DEFAULT_K1, b: float = DEFAULT_B,
-                term_buckets: int | None = None) -> DataFrame:
-    """Top ``k`` papers per query by BM25: ``(query_id, paper_id, score, rank)``."""
-    scored = bm25_scores(index, terms, n_docs, avgdl, queries, k1, b, term_buckets)
-    return rank_top_k(scored, k).select("query_id", "paper_id", "score", "rank")
+def contribution(tf: Column, dl: Column, avgdl: float, k1: float = DEFAULT_K1, b: float = DEFAULT_B) -> Column:
+    """What a term adds to a document's BM25 score, before its idf."""
+    tf = tf.cast("double")
+    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * dl.cast("double") / F.lit(float(avgdl)))
+    return tf * F.lit(k1 + 1.0) / (tf + norm)
 
 
 def top_tfidf_terms(index: DataFrame, n_docs: int, n_terms: int = 5) -> DataFrame:

@@ -8,46 +8,60 @@ from pyspark.sql import functions as F
 from paperlake.operators import dense as dn
 from paperlake.operators import fusion as fu
 from paperlake.operators import lexical as lx
+from paperlake.operators import posting_blocks as pb
 from paperlake.plans.ingest import feed
-from paperlake.session import read_table_version, run_dir, write_table
+from paperlake.session import materialize, read_table_version, run_dir, write_table
 from paperlake.sources.tables import read_table
 
 
 class LexicalIndex:
-    """A written BM25 index: postings, per-term statistics and corpus statistics."""
+    """A written BM25 index: posting blocks, per-term statistics and corpus statistics."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         stats = read_table_version(spark, f"{path}/corpus").first()
-        self.n_docs = int(stats["n_docs"]) if stats and stats["n_docs"] is not None else 0
-        self.avgdl = float(stats["avgdl"]) if stats and stats["avgdl"] is not None else 0.0
-        self.term_buckets = int(stats["term_buckets"]) if stats and "term_buckets" in stats.asDict() else None
+        self.n_docs = int(stats["n_docs"])
+        self.avgdl = float(stats["avgdl"] or 0.0)
+        self.layout = pb.Layout(stats["shards"], stats["buckets"], stats["slices"])
+
+    @property
+    def blocks(self) -> DataFrame:
+        return read_table_version(self.spark, f"{self.path}/blocks", pb.BLOCKS)
 
     @property
     def postings(self) -> DataFrame:
-        """``(term, paper_id, tf, dl, term_bucket)``."""
-        return read_table_version(self.spark, f"{self.path}/postings")
+        """``(term, paper_id, tf, dl)``."""
+        return self.blocks.select("term", F.inline("postings"))
 
     @property
     def terms(self) -> DataFrame:
         return read_table_version(self.spark, f"{self.path}/terms")
 
+    def search(self, queries: DataFrame, k: int = 100, k1: float = lx.DEFAULT_K1, b: float = lx.DEFAULT_B) -> DataFrame:
+        """Top ``k`` papers per query by BM25: ``(query_id, paper_id, score, rank)``."""
+        return pb.search_blocks(self.blocks, self.terms, self.layout, self.avgdl, queries, run_dir(self.spark, "lexical-search"), k, k1, b)
+
+    def scores(self, queries: DataFrame) -> DataFrame:
+        """BM25 score of every document that shares a term with a query."""
+        return pb.all_scores(self.blocks, self.terms, self.layout, self.avgdl, queries)
 
-def write_lexical_index(docs: DataFrame, path: str, term_buckets: int = lx.TERM_BUCKETS) -> LexicalIndex:
-    """Write postings, term and corpus statistics.
 
-    Postings are partitioned by a hash bucket of the term and sorted by term within files,
-    so a search reads only the buckets of its query terms (dynamic partition pruning) and
-    skips row groups by term statistics.
+def write_lexical_index(docs: DataFrame, path: str) -> LexicalIndex:
+    """Write posting blocks, term and corpus statistics of ``docs (paper_id, text)``.
+
+    Blocks lie in folders by a hash of the term, as many as the corpus needs and sorted by term,
+    so a search reads only the folders of its query terms (dynamic partition pruning).
     """
     spark = docs.sparkSession
-    post = lx.postings(docs).withColumn("term_bucket", lx.term_bucket(F.col("term"), term_buckets))
-    write_table(post.repartition("term_bucket").sortWithinPartitions("term"), f"{path}/postings", ["term_bucket"])
-    post = read_table_version(spark, f"{path}/postings")
-    write_table(lx.corpus_stats(post).withColumn("term_buckets", F.lit(term_buckets)), f"{path}/corpus")
+    size = pb.corpus_size(docs).first()
+    layout = pb.Layout.of(size["n_docs"], size["n_tokens"])
+    write_table(pb.posting_blocks(docs, layout), f"{path}/blocks", ["term_bucket"])
+    corpus = spark.range(1).select(*(F.lit(size[c]).cast(t).alias(c) for c, t in (("n_docs", "long"), ("avgdl", "double"))),
+                                   *(F.lit(n).cast("long").alias(c) for c, n in layout._asdict().items()))
+    write_table(corpus, f"{path}/corpus")
     index = LexicalIndex(spark, path)
-    write_table(lx.term_statistics(post, index.n_docs), f"{path}/terms")
+    write_table(lx.block_term_statistics(index.blocks, index.n_docs), f"{path}/terms")
     return index
 
 
@@ -73,13 +87,18 @@ def queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexical_run(spark: SparkSession, tables_dir: str, k: int = 100, k1: float = lx.DEFAULT_K1,
                 b: float = lx.DEFAULT_B, out_dir: str | None = None) -> DataFrame:
     index = abstract_index(spark, tables_dir, out_dir)
-    return lx.bm25_search(index.postings, index.terms, index.n_docs, index.avgdl,
-                          queries(spark, tables_dir), k, k1, b, index.term_buckets)
+    return index.search(queries(spark, tables_dir), k, k1, b)
 
 
 def bm25_search(spark: SparkSession, tables_dir: str, k: int = 100, k1: float = lx.DEFAULT_K1,
-                b: float = lx.DEFAULT_B) -> DataFrame:
-    """Top-k BM25 results of every search query over the abstracts."""
+                b: float = lx.DEFAULT_B, index_dir: str | None = None) -> DataFrame:
+    """Top-k BM25 results of every search query over the abstracts.
+
+    ``index_dir`` names an index that an earlier job wrote (``bm25_index`` with that ``out_dir``);
+    without it the abstracts are indexed first.
+    """
+    if index_dir:
+        return LexicalIndex(spark, index_dir).search(queries(spark, tables_dir), k, k1, b)
     return lexical_run(spark, tables_dir, k, k1, b)
 
 
@@ -198,8 +217,7 @@ def chunk_bm25_search(spark: SparkSession, tables_dir: str, k: int = 100, k1: fl
     out = out_dir or run_dir(spark, "chunk_index")
     chunks = semantic_chunks(cached_texts(spark, tables_dir)).select(
         F.col("chunk_id").alias("paper_id"), "text")
-    index = write_lexical_index(chunks, out)
-    hits = lx.bm25_search(index.postings, index.terms, index.n_docs, index.avgdl,
-                          queries(spark, tables_dir), k, k1, b, index.term_buckets)
+    index = write_lexical_index(materialize(chunks, f"{out}/chunks"), out)
+    hits = index.search(queries(spark, tables_dir), k, k1, b)
     return hits.select("query_id", F.col("paper_id").alias("chunk_id"),
                        F.substring_index(F.col("paper_id"), "::chunk_", 1).alias("paper_id"), "score", "rank")

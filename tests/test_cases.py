@@ -11,10 +11,11 @@ from paperlake.operators import chunking as ch
 from paperlake.operators import dense as dn
 from paperlake.operators import evaluate as ev
 from paperlake.operators import fusion as fu
-from paperlake.operators import lexical as lx
 from paperlake.operators import metadata as md
 from paperlake.operators import texts as tx
+from paperlake.plans import retrieval as rt
 from paperlake.schemas import FEED_ENTRY, JUDGMENT, PAPER_VECTOR, QUERY_VECTOR
+from paperlake.session import run_dir
 from paperlake.sources.feed import ids_from_lines
 
 T0 = dt.datetime(2024, 1, 1)
@@ -86,10 +87,8 @@ def test_highest_version_is_numeric(spark):
 
 def test_bm25_single_match(spark):
     docs = spark.createDataFrame([("d1", "a b"), ("d2", "b c")], "paper_id string, text string")
-    post = lx.postings(docs)
-    terms = lx.term_statistics(post, 2)
     q = spark.createDataFrame([(1, "a")], "query_id bigint, text string")
-    rows = lx.bm25_search(post, terms, 2, 2.0, q).collect()
+    rows = rt.write_lexical_index(docs, run_dir(spark, "test")).search(q).collect()
     assert [(r.paper_id, round(r.score, 6)) for r in rows] == [("d1", 0.693147)]
 
 
