@@ -64,7 +64,7 @@ def _start_offsets(lens: pd.Series) -> pd.Series:
     return lens.map(lambda a: _starts(np.asarray(a, dtype=np.int64)).astype(np.int32))
 
 
-def _hashed_similarity(buckets, dims: int) -> list:
+def hashed_similarity(buckets, dims: int) -> list:
     """Cosine of each piece's bucket counts with the previous piece's (None when undefined)."""
     n = len(buckets)
     counts = np.zeros((n, dims), dtype=np.float64)
@@ -96,7 +96,7 @@ def _neighbour_cosine(vectors: np.ndarray) -> list:
 def _hashed_similarity_udf(dims: int):
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def similarity(buckets: pd.Series) -> pd.Series:
-        return buckets.map(lambda b: _hashed_similarity(list(b), dims))
+        return buckets.map(lambda b: hashed_similarity(list(b), dims))
     return similarity
 
 
@@ -177,22 +177,28 @@ _CUT_SCHEMA = T.StructType([
 ])
 
 
-def place_cuts(lens: np.ndarray, sims, threshold: float, min_chars: int, max_chars: int) -> np.ndarray:
+def is_low(similarity: float | None, threshold: float) -> bool:
+    """Whether a similarity is below ``threshold``; a null one never is."""
+    return similarity is not None and not np.isnan(similarity) and similarity < threshold
+
+
+def cuts_before(size: int, length: int, similarity: float | None, threshold: float, min_chars: int, max_chars: int) -> bool:
+    """Whether a chunk of ``size`` characters ends before a piece of ``length``: with the piece it would
+    exceed ``max_chars``, or it has ``min_chars`` and the similarity is low."""
+    return size + length > max_chars or (size >= min_chars and is_low(similarity, threshold))
+
+
+def place_cuts(lens: np.ndarray, sims, threshold: float, min_chars: int, max_chars: int, size: int | None = None) -> np.ndarray:
     """Indices of the pieces that open a chunk, scanning left to right.
 
-    Cut before a piece of length ``L`` when ``size + L > max_chars``, or when its similarity is
-    below ``threshold`` and ``size >= min_chars``; a null similarity never cuts.
+    ``size`` is that of a chunk already open before the first piece, if there is one.
     """
-    cuts = [0] if len(lens) else []
-    size = 0
+    cuts = []
     for i in range(len(lens)):
         n = int(lens[i])
-        if i > 0:
-            sim = sims[i]
-            low = sim is not None and not (isinstance(sim, float) and np.isnan(sim)) and sim < threshold
-            if size + n > max_chars or (low and size >= min_chars):
-                cuts.append(i)
-                size = 0
+        if size is None or cuts_before(size, n, sims[i], threshold, min_chars, max_chars):
+            cuts.append(i)
+            size = 0
         size += n
     return np.asarray(cuts, dtype=np.int64)
 
@@ -205,7 +211,7 @@ def _cut_udf(threshold: float, min_chars: int, max_chars: int, hashed_dims: int
         rows = {k: [] for k in _CUT_SCHEMA.fieldNames()}
         for ln, sm, ps in zip(lens, sims, page_starts):
             if hashed_dims is not None and ln is not None:
-                sm = _hashed_similarity(list(sm), hashed_dims)
+                sm = hashed_similarity(list(sm), hashed_dims)
             if ln is None:
                 for k in rows:
                     rows[k].append(None)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.ids import base_id
 from paperlake.functions.text import tokens
-from paperlake.operators import chunking as ch
 from paperlake.operators import dense as dn
 from paperlake.operators import metadata as md
 from paperlake.operators import near_copies as nc
+from paperlake.operators import segments as sg
 from paperlake.operators import texts as tx
 from paperlake.plans.ingest import feed
-from paperlake.plans.texts import cached_texts, page_cache
+from paperlake.plans.texts import page_cache
 from paperlake.session import materialize, run_dir, write_table
 from paperlake.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def chunk_stats_by_category(spark: SparkSession, tables_dir: str, accuracy: int
     Only chunk lengths are shuffled, never their text; ``accuracy`` bounds the rank error of the
     percentiles to one in that many chunks.
     """
-    lengths = ch.semantic_chunks(cached_texts(spark, tables_dir)).select(
+    lengths = sg.chunk_pages(page_cache(spark, tables_dir)).select(
         base_id("paper_id").alias("base_id"), F.col("chunk_index").alias("i"),
         (F.col("end_char") - F.col("start_char")).alias("length"))
     category = md.latest_rows(feed(spark, tables_dir), columns=["primary_category"]).select("base_id", "primary_category")

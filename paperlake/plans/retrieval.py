@@ -212,10 +212,10 @@ def chunk_bm25_search(spark: SparkSession, tables_dir: str, k: int = 100, k1: fl
     Output: ``(query_id, chunk_id, paper_id, score, rank)``. The chunks are indexed like
     abstracts (one document per chunk), so passages for prompts can be retrieved directly.
     """
-    from paperlake.operators.chunking import semantic_chunks
-    from paperlake.plans.texts import cached_texts
+    from paperlake.operators.segments import chunk_pages
+    from paperlake.plans.texts import page_cache
     out = out_dir or run_dir(spark, "chunk_index")
-    chunks = semantic_chunks(cached_texts(spark, tables_dir)).select(
+    chunks = chunk_pages(page_cache(spark, tables_dir)).select(
         F.col("chunk_id").alias("paper_id"), "text")
     index = write_lexical_index(materialize(chunks, f"{out}/chunks"), out)
     hits = index.search(queries(spark, tables_dir), k, k1, b)
