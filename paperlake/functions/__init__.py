@@ -13,14 +13,13 @@ from paperlake.functions.text import (
     tokens,
 )
 from paperlake.functions.hashing import hashed_vector, token_bucket
-from paperlake.functions.vectors import cosine, dot, is_zero, norm, normalize
+from paperlake.functions.vectors import dot, is_zero, norm, normalize
 
 __all__ = [
     "WHITESPACE_CLASS",
     "base_id",
     "chunk_id",
     "collapse_whitespace",
-    "cosine",
     "dot",
     "has_content",
     "hashed_vector",

@@ -22,12 +22,6 @@ def is_zero(a: Column) -> Column:
     return F.forall(a, lambda x: x == 0)
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine similarity; null when either vector is all zero or the lengths differ."""
-    denom = norm(a) * norm(b)
-    return F.when(denom > 0, dot(a, b) / denom)
-
-
 def per_element(a: Column, value: Column) -> Column:
     """``value`` repeated once per element of ``a``.
 
@@ -37,8 +31,12 @@ def per_element(a: Column, value: Column) -> Column:
     return F.array_repeat(value, F.size(a))
 
 
+def unit(a: Column) -> Column:
+    """Scale to unit length as ``array<double>``; null for a zero vector."""
+    n = norm(a)
+    return F.when(n > 0, F.zip_with(a, per_element(a, n), lambda x, d: x.cast("double") / d))
+
+
 def normalize(a: Column) -> Column:
     """Scale to unit length as ``array<float>``; null for a zero vector."""
-    n = norm(a)
-    scaled = F.zip_with(a, per_element(a, n), lambda x, d: (x.cast("double") / d).cast("float"))
-    return F.when(n > 0, scaled)
+    return unit(a).cast("array<float>")

@@ -140,13 +140,13 @@ def dense_search_truncated(spark: SparkSession, tables_dir: str, k: int = 100, d
 
 
 def _unit_paper_vectors(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Usable paper vectors scaled to unit length, written once and read back.
+    """Usable paper vectors scaled to unit length and as encoded, written once and read back.
 
     Training, assignment and indexing all read this table instead of recomputing the
     selection of each paper's latest encoding.
     """
-    unit = dn.unit_vectors(paper_vectors(spark, tables_dir)).select(
-        "paper_id", F.col("embedding").cast("array<float>").alias("embedding"))
+    unit = dn.unit_vectors(paper_vectors(spark, tables_dir).withColumn("original", F.col("embedding"))).select(
+        "paper_id", "embedding", "original")
     return spark.read.parquet(write_table(unit, f"{out_dir}/unit_vectors"))
 
 
