@@ -2,8 +2,9 @@
 
 For each micro-batch, the latest version of every paper in the batch becomes a job unless
 its exact id is already in the text cache (including pages added by earlier batches) or an
-earlier batch already acquired it. Papers whose download failed in earlier batches are tried
-again with each batch until one succeeds. Jobs are fetched with the usual retries and ledger,
+earlier batch already acquired it. Papers whose download failed are tried again with the next
+batch, and after each further failure only when twice as many batches have passed, so that dead
+addresses cost less and less; versions that a newer one has replaced are given up. Jobs are fetched with the usual retries and ledger,
 extracted, and their pages appended to the stream's text cache. The result is the per-batch
 acquisition log.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paperlake.functions.ids import base_id, version
 from paperlake.operators import acquire as aq
 from paperlake.operators import extract as ex
 from paperlake.schemas import FEED_ENTRY, PAGE_TEXT
@@ -59,9 +61,15 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
             return
         jobs = aq.plan_jobs(batch).select("paper_id", "pdf_url")
         tried = state.read_batches(s, log_root, LOG, below=batch_id)
-        failed = (tried.where("pdf_url IS NOT NULL").groupBy("paper_id")
-                  .agg(F.max_by("pdf_url", "batch").alias("pdf_url")).join(jobs, "paper_id", "left_anti"))
-        jobs = jobs.unionByName(failed).join(tried.where("cache_hit OR fetched").select("paper_id"), "paper_id", "left_anti")
+        known = tried.groupBy("paper_id").agg(
+            F.max_by("pdf_url", "batch").alias("pdf_url"), F.max(F.col("cache_hit") | F.col("fetched")).alias("done"),
+            (F.max("batch") + F.pow(F.lit(2.0), F.count("*") - 1) > batch_id).alias("waits"))
+        newest = (jobs.select("paper_id").union(tried.select("paper_id")).groupBy(base_id("paper_id").alias("base_id"))
+                  .agg(F.max(version("paper_id")).alias("newest")))
+        again = (known.where("NOT done AND NOT waits AND pdf_url IS NOT NULL").join(jobs, "paper_id", "left_anti")
+                 .withColumn("base_id", base_id("paper_id")).join(newest, "base_id")
+                 .where(version("paper_id").eqNullSafe(F.col("newest"))).select("paper_id", "pdf_url"))
+        jobs = jobs.join(known.where("done OR waits"), "paper_id", "left_anti").unionByName(again)
         hits = cached_ids(s, batch_id).withColumn("cache_hit", F.lit(True))
         jobs = jobs.join(hits, "paper_id", "left").withColumn("cache_hit", F.coalesce("cache_hit", F.lit(False)))
         jobs = materialize(jobs, f"{target_dir}/jobs/batch={batch_id:012d}")

@@ -34,3 +34,24 @@ def test_failed_downloads_are_tried_again(spark, tmp_path):
     second = first + [(1, "late-1v1", True, 1), (1, "late-2v1", True, 1), (1, "newv1", True, 1)]
     assert deliver("late-1", "on-time", "new") == second
     assert deliver("late-2", "new") == second
+
+
+def test_dead_addresses_are_asked_less_and_less(spark, tmp_path):
+    """Made-up entries of papers whose addresses never answer; one gets a new version later."""
+    day = dt.datetime(2024, 1, 1)
+    source, out = str(tmp_path / "source"), run_dir(spark, "test")
+
+    class DeadServer:
+        def request(self, url, context):
+            return Response(200, b"one page", 8) if "v2" in url else Response(404, None, None)
+
+    log = None
+    for batch in range(5):
+        names = {0: ["deadv1", "oldv1"], 1: ["oldv2"]}.get(batch, [f"other{batch}v2"])
+        rows = [{"entry_id": f"http://example.org/abs/{n}", "pdf_url": f"http://example.org/pdf/{n}", "published": day,
+                 "updated": day, "harvested_at": day} for n in names]
+        spark.createDataFrame([tuple(r.get(c) for c in FEED_ENTRY.fieldNames()) for r in rows], FEED_ENTRY).coalesce(1).write.mode(
+            "append").parquet(source)
+        log = acquire_stream(spark, source, f"{out}/target", f"{out}/checkpoint", [], DeadServer, sleep=lambda s: None)
+    tries = sorted((r.paper_id, r.batch) for r in log.collect() if not r.paper_id.startswith("other"))
+    assert tries == [("deadv1", 0), ("deadv1", 1), ("deadv1", 3), ("oldv1", 0), ("oldv2", 1)]
