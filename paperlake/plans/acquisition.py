@@ -94,6 +94,16 @@ def _jobs(raw: DataFrame, cache: DataFrame, out_dir: str, metadata: DataFrame |
             .withColumn("cache_hit", F.coalesce(F.col("cache_hit"), F.lit(False))))
 
 
+def download(spark: SparkSession, tables_dir: str, todo: DataFrame, ledger: str, settings: Fetch) -> DataFrame:
+    """Request the documents of ``todo(paper_id, pdf_url)``; every request is recorded in ``ledger``."""
+    factory = settings.transport_factory
+    if factory is None or settings.recorded:
+        todo = aq.with_recorded_responses(todo, read_table(spark, tables_dir, "url_responses"))
+        factory = factory or replay_transport_factory("responses")
+    return aq.fetch_documents(todo, factory, settings.partitions, settings.delay, settings.retries,
+                              settings.backoff, settings.sleep, ledger_dir=ledger, run_id=settings.run_id)
+
+
 def fetch(spark: SparkSession, tables_dir: str, jobs: DataFrame, out_dir: str, settings: Fetch) -> DataFrame:
     """Download ``jobs`` once; the result is written to ``<out_dir>/fetch`` and read back.
 
@@ -103,12 +113,7 @@ def fetch(spark: SparkSession, tables_dir: str, jobs: DataFrame, out_dir: str, s
     ledger = f"{out_dir}/ledger"
     held = materialize(aq.recorded_downloads(spark, ledger), f"{out_dir}/held")
     todo = jobs.select("paper_id", "pdf_url").join(held.select("paper_id"), "paper_id", "left_anti")
-    factory = settings.transport_factory
-    if factory is None or settings.recorded:
-        todo = aq.with_recorded_responses(todo, read_table(spark, tables_dir, "url_responses"))
-        factory = factory or replay_transport_factory("responses")
-    fetched = aq.fetch_documents(todo, factory, settings.partitions, settings.delay, settings.retries,
-                                 settings.backoff, settings.sleep, ledger_dir=ledger, run_id=settings.run_id)
+    fetched = download(spark, tables_dir, todo, ledger, settings)
     held = held.join(jobs.select("paper_id"), "paper_id", "left_semi")
     return materialize(fetched.unionByName(held), f"{out_dir}/fetch")
 

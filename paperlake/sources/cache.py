@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+from pyspark import RDD
+from pyspark.serializers import UTF8Deserializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-def _stem():
+from paperlake.session import path_exists
+
+SUFFIXES = {"pdfs": ".pdf", "texts": ".txt"}
+
+
+def cached_names(spark: SparkSession, raw_dir: str, kind: str = "pdfs") -> DataFrame:
+    """``name`` of every file below ``<raw_dir>/<kind>``, empty ones too; no file is opened."""
+    if kind not in SUFFIXES:
+        raise ValueError(f"unknown cache kind: {kind}")
+    if not path_exists(spark, raw_dir):
+        raise FileNotFoundError(raw_dir)
+    root = f"{raw_dir.rstrip('/')}/{kind}"
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], "name string")
+    # Spark's DataFrame readers leave empty files out, its file pairs don't; their keys are the paths.
+    sc = spark.sparkContext
+    paths = RDD(sc._jsc.binaryFiles(root, sc.defaultParallelism).keys(), sc, UTF8Deserializer())
+    files = spark.createDataFrame(paths.map(lambda p: (p.rsplit("/", 1)[-1],)), "file string")
+    return files.where(F.endswith("file", F.lit(SUFFIXES[kind]))).select(_stem("file").alias("name"))
+
+
+def _stem(file):
     """File name without its last extension."""
-    return F.regexp_extract(F.col("_name"), r"^(.*?)(\.[^.]*)?$", 1)
+    return F.regexp_extract(file, r"^(.*?)(\.[^.]*)?$", 1)
 
 
 def read_raw_cache(spark: SparkSession, raw_dir: str, kind: str = "pdfs") -> DataFrame:
@@ -15,16 +38,15 @@ def read_raw_cache(spark: SparkSession, raw_dir: str, kind: str = "pdfs") -> Dat
 
     ``kind`` is ``pdfs`` (binary documents, ``*.pdf``) or ``texts`` (UTF-8 texts, ``*.txt``,
     read whole and unchanged, line ends included). ``name`` is the file stem, which is the
-    file-safe form of the paper id. Spark's file sources skip empty files and names starting
-    with ``_`` or ``.``, so such files read as missing.
+    file-safe form of the paper id. Empty files give empty contents, and a folder without
+    ``kind`` gives no rows. Names starting with ``_`` or ``.`` are hidden files to Spark and are skipped.
     """
+    names = cached_names(spark, raw_dir, kind)
     root = f"{raw_dir.rstrip('/')}/{kind}"
-    if kind == "pdfs":
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(root)
-        named = files.withColumn("_name", F.regexp_extract("path", r"([^/]*)$", 1))
-        return named.select(_stem().alias("name"), "content")
-    if kind == "texts":
-        files = spark.read.option("pathGlobFilter", "*.txt").text(root, wholetext=True)
-        named = files.withColumn("_name", F.col("_metadata.file_name"))
-        return named.select(_stem().alias("name"), F.col("value").alias("raw_text"))
-    raise ValueError(f"unknown cache kind: {kind}")
+    value = F.col("content") if kind == "pdfs" else F.col("content").cast("string").alias("raw_text")
+    if not path_exists(spark, root):
+        return names.select("name", F.lit(None).cast("binary").alias("content")).select("name", value)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIXES[kind]}").load(root)
+    filled = files.select(_stem(F.regexp_extract("path", r"([^/]*)$", 1)).alias("name"), "content")
+    empty = names.join(filled.select("name"), "name", "left_anti").select("name", F.lit(b"").alias("content"))
+    return filled.unionByName(empty).select("name", value)
