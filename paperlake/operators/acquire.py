@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from paperlake.functions.text import safe_name
 from paperlake.operators.metadata import latest_rows
-from paperlake.session import path_exists
+from paperlake.session import hadoop_fs, path_exists
 from paperlake.sources.transport import Response
 
 FETCH_RESULT = T.StructType([
@@ -74,28 +75,46 @@ def cache_hits(jobs: DataFrame, cache: DataFrame) -> DataFrame:
     return jobs.join(cache.select("paper_id").distinct(), "paper_id", "left_semi")
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _arrow_store(uri: str):
+    """File system and path for Python code; Spark's names of S3 stand for the same store."""
+    import pyarrow.fs as pafs
+    scheme, colon, rest = uri.partition(":")
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pafs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+
+
+def task_ledger(spark: SparkSession, ledger_dir: str) -> str | None:
+    """``ledger_dir`` as a full URI if Python tasks can write there, else None.
+
+    Spark's configuration decides which store a path without a scheme means.
+    """
+    fs, path = hadoop_fs(spark, ledger_dir)
+    uri = fs.makeQualified(path).toString()
+    try:
+        store, base = _arrow_store(uri)
+        store.create_dir(base, recursive=True)
+    except (OSError, ValueError, NotImplementedError) as e:
+        warnings.warn(f"Requests are recorded at the end of each run only, tasks cannot write to {uri}: {e}")
+        return None
+    return uri
 
 
 class _Ledger:
-    """Fetch results of one partition, recorded in files on shared storage.
+    """Fetch results of one partition, recorded in a folder of its own on shared storage.
 
     A retried task of the same run repeats no request. Later runs read the ledger with
     ``recorded_downloads``.
     """
 
     def __init__(self, root: str | None, partition: int, run_id: str = "", flush_every: int = 1):
-        self.root = root
         self.run_id = run_id
-        self.partition = partition
         self.flush_every = flush_every
         self.buffer: list[dict] = []
         self.fs = None
         if root:
-            import pyarrow.fs as pafs
-            self.fs, self.base = pafs.FileSystem.from_uri(root) if "://" in root else (
-                pafs.LocalFileSystem(), _local_path(root))
+            self.fs, base = _arrow_store(root)
+            self.base = f"{base}/{uuid.uuid5(uuid.NAMESPACE_OID, run_id).hex}/p{partition:05d}"
             self.fs.create_dir(self.base, recursive=True)
 
     def previous(self) -> dict[str, dict]:
@@ -104,14 +123,11 @@ class _Ledger:
             return {}
         import pyarrow.fs as pafs
         done: dict[str, dict] = {}
-        prefix = f"p{self.partition:05d}-"
         for info in self.fs.get_file_info(pafs.FileSelector(self.base)):
-            name = info.path.rsplit("/", 1)[-1]
-            if name.startswith(prefix) and name.endswith(".parquet"):
+            if info.path.endswith(".parquet"):
                 with self.fs.open_input_file(info.path) as f:
                     for row in pq.read_table(f).to_pylist():
-                        if row.get("run_id") == self.run_id:
-                            done[row["paper_id"]] = {k: row[k] for k in FETCH_RESULT.fieldNames()}
+                        done[row["paper_id"]] = {k: row[k] for k in FETCH_RESULT.fieldNames()}
         return done
 
     def add(self, row: dict) -> None:
@@ -125,7 +141,7 @@ class _Ledger:
         if not self.fs or not self.buffer:
             return
         table = pa.Table.from_pylist([{**r, "run_id": self.run_id} for r in self.buffer], schema=_LEDGER_SCHEMA)
-        name = f"{self.base}/p{self.partition:05d}-{uuid.uuid4().hex}.parquet"
+        name = f"{self.base}/{uuid.uuid4().hex}.parquet"
         tmp = name + ".tmp"
         with self.fs.open_output_stream(tmp) as f:
             pq.write_table(table, f)
@@ -145,7 +161,13 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     schema = T.StructType([*FETCH_RESULT.fields, T.StructField("run_id", T.StringType())])
     if not path_exists(spark, ledger_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(ledger_dir)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(ledger_dir)
+
+
+def record_run(fetched: DataFrame, ledger_dir: str, run_id: str) -> None:
+    """Record a run's written results where its tasks could not do so themselves."""
+    if task_ledger(fetched.sparkSession, ledger_dir) is None:
+        fetched.select(*FETCH_RESULT.fieldNames(), F.lit(run_id).alias("run_id")).write.mode("append").parquet(ledger_dir)
 
 
 def recorded_downloads(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -196,12 +218,14 @@ def fetch_documents(jobs: DataFrame, transport_factory: Callable[[], object],
     counted in one place. Each task pauses ``delay`` after every download, so the request
     rate is at most ``running tasks / delay`` per second. Other job columns reach the transport as context.
     With ``ledger_dir``, every finished job is recorded on shared storage right away; a
-    retried task reuses those records instead of requesting again (see ``_Ledger``).
+    retried task reuses those records instead of requesting again (see ``_Ledger``). On storage
+    that only Spark can write to, hand the written result to ``record_run``.
     """
     spark = jobs.sparkSession
     cores = spark.sparkContext.defaultParallelism
     n = partitions or max(cores, min(jobs.count(), MAX_TASKS_PER_CORE * cores))
     run_id = run_id or uuid.uuid4().hex
+    ledger_dir = task_ledger(spark, ledger_dir) if ledger_dir else None
     context_cols = [c for c in jobs.columns if c not in ("paper_id", "pdf_url")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,6 +9,7 @@ The text cache is the ``page_texts`` table of ``tables_dir`` plus the pages this
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -94,28 +95,32 @@ def _jobs(raw: DataFrame, cache: DataFrame, out_dir: str, metadata: DataFrame |
             .withColumn("cache_hit", F.coalesce(F.col("cache_hit"), F.lit(False))))
 
 
-def download(spark: SparkSession, tables_dir: str, todo: DataFrame, ledger: str, settings: Fetch) -> DataFrame:
-    """Request the documents of ``todo(paper_id, pdf_url)``; every request is recorded in ``ledger``."""
-    factory = settings.transport_factory
+def download(spark: SparkSession, tables_dir: str, todo: DataFrame, ledger: str, path: str, settings: Fetch) -> DataFrame:
+    """Request the documents of ``todo(paper_id, pdf_url)`` once; the result is written to ``path`` and read back.
+
+    Every request is recorded in ``ledger``.
+    """
+    factory, run_id = settings.transport_factory, settings.run_id or uuid.uuid4().hex
     if factory is None or settings.recorded:
         todo = aq.with_recorded_responses(todo, read_table(spark, tables_dir, "url_responses"))
         factory = factory or replay_transport_factory("responses")
-    return aq.fetch_documents(todo, factory, settings.partitions, settings.delay, settings.retries,
-                              settings.backoff, settings.sleep, ledger_dir=ledger, run_id=settings.run_id)
+    fetched = materialize(aq.fetch_documents(todo, factory, settings.partitions, settings.delay, settings.retries,
+                                             settings.backoff, settings.sleep, ledger_dir=ledger, run_id=run_id), path)
+    aq.record_run(fetched, ledger, run_id)
+    return fetched
 
 
 def fetch(spark: SparkSession, tables_dir: str, jobs: DataFrame, out_dir: str, settings: Fetch) -> DataFrame:
-    """Download ``jobs`` once; the result is written to ``<out_dir>/fetch`` and read back.
+    """Download ``jobs`` once; new results are written to ``<out_dir>/fetch``.
 
-    Documents that an earlier run in the same folder has downloaded are taken from its ledger,
-    however the jobs are partitioned now; earlier failures are tried again.
+    Documents that an earlier run in the same folder has downloaded are read from its ledger,
+    however the jobs are partitioned now, and not written again; earlier failures are tried again.
     """
     ledger = f"{out_dir}/ledger"
-    held = materialize(aq.recorded_downloads(spark, ledger), f"{out_dir}/held")
+    held = aq.recorded_downloads(spark, ledger)  # the files that the ledger has now, not those still to come
     todo = jobs.select("paper_id", "pdf_url").join(held.select("paper_id"), "paper_id", "left_anti")
-    fetched = download(spark, tables_dir, todo, ledger, settings)
-    held = held.join(jobs.select("paper_id"), "paper_id", "left_semi")
-    return materialize(fetched.unionByName(held), f"{out_dir}/fetch")
+    fetched = download(spark, tables_dir, todo, ledger, f"{out_dir}/fetch", settings)
+    return fetched.unionByName(held.join(jobs.select("paper_id"), "paper_id", "left_semi"))
 
 
 @dataclass

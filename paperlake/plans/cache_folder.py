@@ -67,8 +67,8 @@ def run_from_cache_folder(spark: SparkSession, tables_dir: str, cache_dir: str,
         "paper_id", "pdf_url", "name", F.when(F.col("texts"), "text").when(F.col("pdfs"), "document").alias("held"))
     jobs = materialize(jobs, f"{out}/jobs")
 
-    fetched = download(spark, tables_dir, jobs.where("held IS NULL").select("paper_id", "pdf_url"), ledger, settings or Fetch())
-    fetched = materialize(fetched, f"{out}/fetch")
+    todo = jobs.where("held IS NULL").select("paper_id", "pdf_url")
+    fetched = download(spark, tables_dir, todo, ledger, f"{out}/fetch", settings or Fetch())
     complete, failed = aq.split_failures(fetched, "fetch")
     fresh = complete.select("paper_id", "content")
     _add(fresh.select(safe_name("paper_id").alias("name"), "content"), cache_dir, "pdfs")

@@ -79,6 +79,7 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
         fetched = aq.fetch_documents(todo, transport_factory, ledger_dir=f"{target_dir}/ledger",
                                      run_id=f"batch-{batch_id}", **fetch_options)
         fetched = materialize(fetched, f"{target_dir}/fetch/batch={batch_id:012d}")
+        aq.record_run(fetched, f"{target_dir}/ledger", f"batch-{batch_id}")
         arrays = ex.extract_page_arrays(fetched.where("ok").select("paper_id", "content"))
         pages = ex.explode_pages(arrays).select(
             "paper_id", "page_no", "text", F.lit(extractor).alias("extractor"),

@@ -11,7 +11,7 @@ from paperlake.operators import metadata as md
 from paperlake.operators import rag
 from paperlake.plans import acquisition, run
 from paperlake.plans.acquisition import Fetch
-from paperlake.session import run_dir
+from paperlake.session import complete_versions, run_dir
 from paperlake.sources.transport import replay_transport_factory
 
 
@@ -48,6 +48,25 @@ def test_a_restart_requests_no_downloaded_document_again(spark, sf001):
     assert times.where("count > 1").isEmpty()
 
 
+def test_downloads_resume_where_only_spark_can_write(spark, sf001, monkeypatch):
+    def refuse(uri):
+        raise ValueError("unknown scheme")
+
+    monkeypatch.setattr(aq, "_arrow_store", refuse)
+    out = run_dir(spark, "test")
+    with pytest.warns(UserWarning, match="end of each run"):
+        first = acquisition.acquire(spark, sf001, out, Fetch(sleep=no_wait)).fetched.where("ok").select("paper_id").collect()
+        again = acquisition.acquire(spark, sf001, out, Fetch(Breaks, sleep=no_wait)).fetched
+    assert first and sorted(again.where("ok").select("paper_id").collect()) == sorted(first)
+    new = spark.read.parquet(complete_versions(spark, f"{out}/fetch")[-1])
+    assert new.where("ok").isEmpty() and not new.isEmpty()
+    assert spark.read.parquet(f"{out}/blob_cache").count() == len(first)
+
+
+def test_ledger_path_without_a_scheme_is_spark_s(spark, tmp_path):
+    assert aq.task_ledger(spark, str(tmp_path / "ledger")) == f"file:{tmp_path}/ledger"
+
+
 def test_restart_with_every_text_cached(spark, sf0001):
     out = run_dir(spark, "test")
     report = run.resume_run(spark, sf0001, out, Fetch(sleep=no_wait)).collect()
