@@ -1,7 +1,7 @@
 import random
 import re
 
-from paperlake.llm.pii import find_base, personal_data
+from paperlake.llm.pii import _filter, _seeds, find_base, personal_data
 
 SCHEMA = "doc_id long, text string, base string, kind int"
 
@@ -48,3 +48,31 @@ def test_words_after_a_pattern_that_holds_are_found(spark):
 
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_finds_support_further_patterns(spark):
+    """Invented people. Handles are found after 'reach me', and lead on to what else follows 'known as'."""
+    names = ["quickfox", "Old Tom", "bluebird", "Ann Lee", "redpanda", "greyowl", "tinbox", "Ivy"]
+    rows = [f"You can reach me (mailto:user{i}@mail.example) any time" for i in range(80)]
+    rows += [f"You can reach me {n}, any time" for n in names] + ["You can reach me 030 123 456, or not"]
+    rows += [f"On the forum known as {n}." for n in names] + ["On the forum known as silverfish."]
+    rows += [f"It rained in {w} all day" for w in ("spring", "Rome", "may", "2001", "town", "June")] + [rows[80], ""]
+    found = personal_data(spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(rows)], SCHEMA)).collect()
+    assert len(found) == len(rows)
+    got = {r.doc_id: [rows[r.doc_id][s.start:s.end] for s in r.found] for r in found if r.found}
+    want = {80 + i: [n] for i, n in enumerate(names)} | {88: ["030 123 456"]}
+    want |= {89 + i: [n] for i, n in enumerate([*names, "silverfish"])} | {len(rows) - 2: [names[0]]}
+    assert got == want
+
+
+def test_context_starts_before_the_whole_word():
+    # invented addresses
+    for text in ("write to a@b.c", "Write  to\n<a@b.c>,d@e.f", "x write to mailto:a@b.c;a@b.c"):
+        assert [(s["context"], s["word"]) for s in _seeds(text, find_base(text))] == [("write to", "a@b.c")]
+    assert _seeds("to a@b.c", find_base("to a@b.c")) == []
+
+
+def test_filters_pass_every_listed_string(spark):
+    passes = _filter(spark.range(20_000).selectExpr("concat('é', id) AS s"))
+    assert all(passes(f"é{i}") for i in range(20_000))
+    assert sum(passes(f"other {i}") for i in range(20_000)) < 3000
