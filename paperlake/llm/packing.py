@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from paperlake.llm.encoding import share_tokenizer, text_encoder
 from paperlake.session import materialize, run_dir
 
-#: Groups into which the pieces of one length are dealt before they are numbered.
-SALTS = 64
+#: The pieces of one length are dealt into groups of about this many before they are numbered.
+GROUP_PIECES = 1 << 18
 
 
 class Plan(NamedTuple):
@@ -91,28 +91,38 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: list[str], length_col: s
     """``pieces`` with ``sequence_id`` and ``offset``, in as few sequences as the plan finds.
 
     ``keys`` tell pieces apart; pieces equal in them may take each other's place. A null length
-    counts as 0, and a length over ``capacity`` raises. ``pieces`` is read twice, so pass a
-    written table. The driver gets one count per length and salt, at most ``64 * capacity``.
+    counts as 0, and a length over ``capacity`` raises. A piece of just that length is a sequence
+    of its own, with a negative number, and is not shuffled. ``pieces`` is read several times, so
+    pass a written table. The driver gets one count per length and group of ``GROUP_PIECES``.
     """
-    length = F.coalesce(F.col(length_col).cast("long"), F.lit(0))
-    salt = F.pmod(F.xxhash64(*keys), F.lit(SALTS)).cast("int")
-    counted = pieces.groupBy(length.alias("length"), salt.alias("salt")).count().toPandas()
-    longest = int(counted["length"].max()) if len(counted) else 0
-    if longest > capacity:
+    names, spark = pieces.columns, pieces.sparkSession
+    rows = pieces.select(F.coalesce(F.col(length_col).cast("long"), F.lit(0)).alias("size"), F.xxhash64(*keys).alias("hash"),
+                         F.struct(*names).alias("piece"))
+    counts = {r.size: r.n for r in rows.groupBy(F.least("size", F.lit(capacity + 1)).alias("size")).agg(F.count("*").alias("n")).collect()}
+    if capacity + 1 in counts:
         raise ValueError(f"a piece is longer than {capacity}")
-    table = np.zeros((longest + 1, SALTS), np.int64)
-    table[counted["length"], counted["salt"]] = counted["count"]
-    plan = plan_sequences({k: int(n) for k, n in enumerate(table.sum(axis=1)) if n}, capacity)
-    before = table.cumsum(axis=1) - table
-    names = pieces.columns
-    number = F.row_number().over(Window.partitionBy(length, salt).orderBy(*keys))
+    counts.pop(capacity, None)
+    plan = plan_sequences(counts, capacity)
+    groups = np.zeros(capacity, np.int64)
+    for size, n in counts.items():
+        groups[size] = -(-n // GROUP_PIECES)
+    by_length = spark.createDataFrame([(k, int(groups[k])) for k in counts], "size long, groups long")
+    dealt = rows.where(F.col("size") < capacity).join(F.broadcast(by_length), "size").select(
+        "size", F.pmod("hash", "groups").alias("group"), "piece")
+    counted = dealt.groupBy("size", "group").agg(F.count("*").alias("n")).toPandas().astype("int64")
+    base = groups.cumsum() - groups
+    table = np.zeros(groups.sum(), np.int64)
+    table[base[counted["size"]] + counted["group"]] = counted["n"]
+    before = table.cumsum() - table
+    before -= np.repeat(before[base[groups > 0]], groups[groups > 0])
+    number = F.row_number().over(Window.partitionBy("size", "group").orderBy(*[F.col("piece")[k] for k in keys]))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = int(plan.first.max(initial=0)) + 1
         index = plan.length * width + plan.first
         for batch in batches:
             size, group, rank = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2))
-            rank = before[size, group] + rank - 1
+            rank = before[base[size] + group] + rank - 1
             at = np.searchsorted(index, size * width + np.minimum(rank, width - 1), side="right") - 1
             turn = rank - plan.first[at]
             rest = batch.column(3)
@@ -120,12 +130,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, keys: list[str], length_col: s
                 [rest, pa.array(plan.sequence[at] + turn // plan.each[at]),
                  pa.array(plan.offset[at] + turn % plan.each[at] * size)], ["piece", "sequence_id", "offset"])
 
-    numbered = pieces.select(length.alias("size"), salt.alias("salt"), number.cast("long").alias("number"),
-                             F.struct(*names).alias("piece"))
+    numbered = dealt.select("size", "group", number.cast("long").alias("number"), "piece")
     kind = numbered.schema["piece"].dataType.simpleString()
     placed = numbered.mapInArrow(place, f"piece {kind}, sequence_id long, offset long")
-    return placed.select(*[F.col("piece")[c].alias(c) for c in names if c not in ("sequence_id", "offset")],
-                         "sequence_id", "offset")
+    full = rows.where(F.col("size") == capacity).select(
+        "piece", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return placed.unionByName(full).select(*[F.col("piece")[c].alias(c) for c in names if c not in ("sequence_id", "offset")],
+                                           "sequence_id", "offset")
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids: bool = False,

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+from paperlake.llm import packing
 from paperlake.llm.packing import fullest_combination, pack_documents, pack_pieces, plan_sequences
 
 SCHEMA = "doc_id long, text string, length string, piece int"
@@ -70,6 +71,18 @@ def test_sequences_are_gapless_and_full(spark):
     assert check_sequences(packed, 64) <= first_fit(64, [n or 0 for _, n, _ in rows])
 
 
+def test_common_lengths_are_numbered_in_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    lengths = [10] * 700 + [54] * 400 + [64] * 300 + [3] * 20
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "id long, length long").repartition(5)
+    packed = pack_pieces(pieces, 64, ["id"]).collect()
+    assert sorted((r.id, r.length) for r in packed) == list(enumerate(lengths))
+    monkeypatch.setattr(packing, "GROUP_PIECES", 10_000)
+    assert check_sequences(packed, 64) == check_sequences(pack_pieces(pieces, 64, ["id"]).collect(), 64)
+    with pytest.raises(ValueError):
+        pack_pieces(pieces, 63, ["id"])
+
+
 def test_no_pieces(spark):
     assert pack_pieces(spark.createDataFrame([], "id long, length long"), 64, ["id"]).count() == 0
 
