@@ -38,7 +38,7 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
     """Process every feed file now in ``source_dir``; return the acquisition log.
 
     ``responses`` (recorded server answers) is joined to the jobs when the transport replays
-    them. The log has ``(batch, paper_id, cache_hit, attempts, fetched, n_pages)``, with one row
+    them, which then takes many connections at a time. The log has ``(batch, paper_id, cache_hit, attempts, fetched, n_pages)``, with one row
     per batch that tried the paper.
     """
     reader = spark.readStream.schema(FEED_ENTRY)
@@ -46,6 +46,7 @@ def acquire_stream(spark: SparkSession, source_dir: str, target_dir: str, checkp
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
     cache_root, log_root = f"{target_dir}/text_cache", f"{target_dir}/log"
+    fetch_options = {"connections": 1 if responses is None else aq.REPLAY_CONNECTIONS} | fetch_options
 
     def cached_ids(s: SparkSession, batch_id: int) -> DataFrame:
         frames = [s.read.schema(PAGE_TEXT).parquet(p).select("paper_id") for p in seed_cache_paths]

@@ -1,6 +1,7 @@
 """Runs that were interrupted or fail in places, metrics of many run names, and pruned scans."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from paperlake.operators import rag
 from paperlake.plans import acquisition, run
 from paperlake.plans.acquisition import Fetch
 from paperlake.session import complete_versions, run_dir
-from paperlake.sources.transport import replay_transport_factory
+from paperlake.sources.transport import Response, replay_transport_factory
 
 
 def no_wait(seconds):
@@ -86,6 +87,32 @@ def test_a_request_that_raises_fails_alone(spark):
     assert rows["b"].error == "no document URL"
 
 
+class AnswersFourTogether:
+    """Answers only when four requests are open at the same time."""
+
+    def __init__(self):
+        self.together = threading.Barrier(4)
+
+    def request(self, url, context):
+        self.together.wait(timeout=20)
+        return Response(200, url.encode(), None)
+
+
+def test_connections_of_a_task_wait_at_the_same_time(spark):
+    jobs = spark.range(8).selectExpr("string(id) AS paper_id", "concat('http://a.example/', id) AS pdf_url")
+    rows = aq.fetch_documents(jobs, AnswersFourTogether, partitions=1, sleep=no_wait, connections=4).collect()
+    assert {(r.paper_id, r.attempts, bytes(r.content)) for r in rows} == {(str(i), 1, b"http://a.example/%d" % i) for i in range(8)}
+
+
+def test_jobs_of_one_url_share_a_connection(spark):
+    answers = [(1, 503, None), (2, None, None), (3, 200, b"first"), (4, 200, b"second")]
+    responses = spark.createDataFrame([("http://a.example", k, s, None, c, None) for k, s, c in answers],
+                                      "url string, attempt int, status int, error string, content binary, content_length long")
+    jobs = spark.createDataFrame([(p, "http://a.example") for p in "ab"], "paper_id string, pdf_url string")
+    rows = aq.fetch_documents(aq.with_recorded_responses(jobs, responses), replay_transport_factory(), sleep=no_wait, connections=8).collect()
+    assert sorted((r.attempts, bytes(r.content)) for r in rows) == [(1, b"second"), (3, b"first")]
+
+
 def test_summary_covers_every_paper(spark, sf0001):
     row = run.run_summary(spark, sf0001, settings=Fetch(sleep=no_wait)).first()
     papers = md.latest_rows(spark.read.parquet(f"{sf0001}/feed_entries.parquet")).count()
