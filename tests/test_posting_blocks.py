@@ -54,6 +54,24 @@ def test_shards_that_cannot_win_are_not_read(spark, k1, b):
     assert of_read < 0.6 * of_all
 
 
+def test_scores_are_summed_where_the_blocks_lie(spark):
+    index = rt.write_lexical_index(spark.createDataFrame(corpus(3000), "paper_id string, text string"), run_dir(spark, "test"))
+    queries = spark.createDataFrame([(i, f"w{i} w{i + 1} rare{i}") for i in range(5)], "query_id long, text string")
+    scores = index.scores(queries)
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "hashpartitioning(region" in plan and "hashpartitioning(query_id" not in plan
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_rows_in_the_shards_of_their_query(spark, monkeypatch, most):
+    monkeypatch.setattr(pb, "MOST_BITMAPS", most)
+    pairs = {(q, s) for q in range(3) for s in (0, 7, 8, 32_767, 32_768, 70_000 + q)}
+    everything = pairs | {(q, s + 1) for q, s in pairs} | {(3, 0)}
+    met, where = (spark.createDataFrame(sorted(rows), "query_id long, shard long") for rows in (everything, pairs))
+    assert {(r.query_id, r.shard) for r in pb._in_shards(met, where).collect()} == pairs
+
+
 def test_more_results_than_matches_reads_every_shard(spark):
     papers = corpus(6000)
     index = rt.write_lexical_index(spark.createDataFrame(papers, "paper_id string, text string"), run_dir(spark, "test"))
