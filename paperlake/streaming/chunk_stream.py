@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paperlake.operators import chunking as ch
-from paperlake.operators import texts as tx
+from paperlake.operators import segments as sg
 from paperlake.schemas import CHUNKS, PAGE_TEXT
 from paperlake.session import path_exists
 from paperlake.streaming import state
@@ -50,8 +49,7 @@ def chunk_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
         paths = [f"{f}/bucket={b}" for f in folders for b in buckets if path_exists(s, f"{f}/bucket={b}")]
         pages = s.read.schema(PAGES).parquet(*paths).drop("batch")
         touched = batch.select("paper_id").distinct()
-        texts = tx.texts_from_cache(pages.join(touched, "paper_id", "left_semi"))
-        chunks = ch.semantic_chunks(texts).select(*CHUNK_COLUMNS).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        chunks = sg.chunk_pages(pages.join(touched, "paper_id", "left_semi")).select(*CHUNK_COLUMNS).withColumn("batch", F.lit(batch_id).cast("bigint"))
         state.write_version(chunks, chunks_root, batch_id)
         state.write_version(touched.withColumn("batch", F.lit(batch_id).cast("bigint")), touched_root, batch_id)
 
