@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paperlake.operators import chunking as ch
 from paperlake.operators import segments as sg
 from paperlake.operators import texts as tx
-from paperlake.plans.texts import cached_texts, page_cache
+from paperlake.plans.texts import page_cache
 
 
 def split_sentences(spark: SparkSession, tables_dir: str, max_chars: int = ch.DEFAULT_MAX_CHARS) -> DataFrame:
@@ -42,8 +42,7 @@ def explode_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunker pieces of every cached paper mapped to chunk rows with fallback titles."""
-    pieces = ch.chunk_pieces(cached_texts(spark, tables_dir))
-    return ch.chunks_from_pieces(pieces)
+    return sg.normalized_pieces(page_cache(spark, tables_dir))
 
 
 def newest_chunks(spark: SparkSession, tables_dir: str, categories=("cs.CL",), max_results: int = 100) -> DataFrame:
