@@ -29,18 +29,18 @@ def _added(spark: SparkSession, cache_dir: str, kind: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def cached_files(spark: SparkSession, cache_dir: str, kind: str) -> DataFrame:
-    """Everything cached under ``kind`` (``pdfs`` or ``texts``), given or added by a run."""
-    return read_raw_cache(spark, cache_dir, kind).unionByName(_added(spark, cache_dir, kind))
+def cached_files(spark: SparkSession, cache_dir: str, kind: str, given: DataFrame | None = None) -> DataFrame:
+    """Everything cached under ``kind`` (``pdfs`` or ``texts``), ``given`` by name or added by a run."""
+    return read_raw_cache(spark, cache_dir, kind, given).unionByName(_added(spark, cache_dir, kind))
 
 
-def _names(spark: SparkSession, cache_dir: str, kind: str) -> DataFrame:
-    return cached_names(spark, cache_dir, kind).union(_added(spark, cache_dir, kind).select("name")).distinct()
+def _names(given: DataFrame, cache_dir: str, kind: str) -> DataFrame:
+    return given.union(_added(given.sparkSession, cache_dir, kind).select("name")).distinct()
 
 
-def _add(rows: DataFrame, cache_dir: str, kind: str) -> None:
+def _add(rows: DataFrame, given: DataFrame, cache_dir: str, kind: str) -> None:
     """Append the rows whose name is not cached yet."""
-    new = rows.join(_names(rows.sparkSession, cache_dir, kind), "name", "left_anti")
+    new = rows.join(_names(given, cache_dir, kind), "name", "left_anti")
     new.write.mode("append").parquet(f"{cache_dir}/added/{ADDED[kind][0]}")
 
 
@@ -59,10 +59,12 @@ def run_from_cache_folder(spark: SparkSession, tables_dir: str, cache_dir: str,
     out = out_dir or run_dir(spark, "run_from_cache_folder")
     ledger = f"{cache_dir}/added/ledger"
     interrupted = aq.recorded_downloads(spark, ledger).select(safe_name("paper_id").alias("name"), "content")
-    _add(interrupted, cache_dir, "pdfs")
+    # The given files stay as they are, so the folder is listed once.
+    given = {kind: materialize(cached_names(spark, cache_dir, kind), f"{out}/given_{kind}") for kind in ADDED}
+    _add(interrupted, given["pdfs"], cache_dir, "pdfs")
 
     jobs = aq.plan_jobs(feed(spark, tables_dir)).select("paper_id", "pdf_url", safe_name("paper_id").alias("name"))
-    held = [_names(spark, cache_dir, kind).withColumn(kind, F.lit(True)) for kind in ADDED]
+    held = [_names(given[kind], cache_dir, kind).withColumn(kind, F.lit(True)) for kind in ADDED]
     jobs = jobs.join(held[0], "name", "left").join(held[1], "name", "left").select(
         "paper_id", "pdf_url", "name", F.when(F.col("texts"), "text").when(F.col("pdfs"), "document").alias("held"))
     jobs = materialize(jobs, f"{out}/jobs")
@@ -71,9 +73,9 @@ def run_from_cache_folder(spark: SparkSession, tables_dir: str, cache_dir: str,
     fetched = download(spark, tables_dir, todo, ledger, f"{out}/fetch", settings or Fetch())
     complete, failed = aq.split_failures(fetched, "fetch")
     fresh = complete.select("paper_id", "content")
-    _add(fresh.select(safe_name("paper_id").alias("name"), "content"), cache_dir, "pdfs")
+    _add(fresh.select(safe_name("paper_id").alias("name"), "content"), given["pdfs"], cache_dir, "pdfs")
 
-    known = cached_files(spark, cache_dir, "pdfs").join(jobs.where("held = 'document'").select("name", "paper_id"), "name")
+    known = cached_files(spark, cache_dir, "pdfs", given["pdfs"]).join(jobs.where("held = 'document'").select("name", "paper_id"), "name")
     pages = ex.extract_page_arrays(known.select("paper_id", "content").unionByName(fresh), extractor_factory)
     pages = materialize(pages, f"{out}/extracted")
     _, unreadable = aq.split_failures(pages, "extract")
@@ -81,11 +83,11 @@ def run_from_cache_folder(spark: SparkSession, tables_dir: str, cache_dir: str,
     failed.select(*columns).unionByName(unreadable.select(*columns)).write.mode("append").parquet(f"{out}/errors")
     texts = ex.texts_from_page_arrays(pages).select("paper_id", "raw_text")
 
-    given = cached_files(spark, cache_dir, "texts").where(F.is_valid_utf8("raw_text")).select("name", F.length("raw_text").alias("n_chars"))
-    sizes = (jobs.where("held = 'text'").join(given, "name").select("paper_id", "n_chars")
+    held_texts = cached_files(spark, cache_dir, "texts", given["texts"]).where(F.is_valid_utf8("raw_text")).select("name", F.length("raw_text").alias("n_chars"))
+    sizes = (jobs.where("held = 'text'").join(held_texts, "name").select("paper_id", "n_chars")
              .unionByName(texts.select("paper_id", F.length("raw_text").alias("n_chars"))))
     sizes = materialize(sizes.groupBy("paper_id").agg(F.max("n_chars").cast("bigint").alias("n_chars")), f"{out}/sizes")
-    _add(texts.select(safe_name("paper_id").alias("name"), "raw_text"), cache_dir, "texts")
+    _add(texts.select(safe_name("paper_id").alias("name"), "raw_text"), given["texts"], cache_dir, "texts")
     return (jobs.join(fetched.select("paper_id", "attempts", "ok"), "paper_id", "left").join(sizes, "paper_id", "left")
             .select("paper_id", F.coalesce("held", F.when(F.col("ok"), "download"), F.lit("none")).alias("text_source"),
                     F.coalesce("attempts", F.lit(0)).cast("int").alias("requests"), "n_chars"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import RDD
-from pyspark.serializers import UTF8Deserializer
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +21,13 @@ def cached_names(spark: SparkSession, raw_dir: str, kind: str = "pdfs") -> DataF
     root = f"{raw_dir.rstrip('/')}/{kind}"
     if not path_exists(spark, root):
         return spark.createDataFrame([], "name string")
-    # Spark's DataFrame readers leave empty files out, its file pairs don't; their keys are the paths.
-    sc = spark.sparkContext
-    paths = RDD(sc._jsc.binaryFiles(root, sc.defaultParallelism).keys(), sc, UTF8Deserializer())
-    files = spark.createDataFrame(paths.map(lambda p: (p.rsplit("/", 1)[-1],)), "file string")
-    return files.where(F.endswith("file", F.lit(SUFFIXES[kind]))).select(_stem("file").alias("name"))
+    # Readers give no row for an empty file, but their list of files has it.
+    paths = _files(spark, root, kind).inputFiles()
+    return spark.createDataFrame([(unquote(p.rsplit("/", 1)[-1]),) for p in paths], "file string").select(_stem("file").alias("name"))
+
+
+def _files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIXES[kind]}").load(root)
 
 
 def _stem(file):
@@ -33,20 +35,19 @@ def _stem(file):
     return F.regexp_extract(file, r"^(.*?)(\.[^.]*)?$", 1)
 
 
-def read_raw_cache(spark: SparkSession, raw_dir: str, kind: str = "pdfs") -> DataFrame:
+def read_raw_cache(spark: SparkSession, raw_dir: str, kind: str = "pdfs", names: DataFrame | None = None) -> DataFrame:
     """Cached files below ``<raw_dir>/<kind>`` as ``(name, content)`` or ``(name, raw_text)``.
 
     ``kind`` is ``pdfs`` (binary documents, ``*.pdf``) or ``texts`` (UTF-8 texts, ``*.txt``,
     read whole and unchanged, line ends included). ``name`` is the file stem, which is the
     file-safe form of the paper id. Empty files give empty contents, and a folder without
-    ``kind`` gives no rows. Names starting with ``_`` or ``.`` are hidden files to Spark and are skipped.
+    ``kind`` gives no rows. ``names`` is what ``cached_names`` gives, if known. Names starting with ``_`` or ``.`` are hidden files to Spark and are skipped.
     """
-    names = cached_names(spark, raw_dir, kind)
+    names = cached_names(spark, raw_dir, kind) if names is None else names
     root = f"{raw_dir.rstrip('/')}/{kind}"
     value = F.col("content") if kind == "pdfs" else F.col("content").cast("string").alias("raw_text")
     if not path_exists(spark, root):
         return names.select("name", F.lit(None).cast("binary").alias("content")).select("name", value)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIXES[kind]}").load(root)
-    filled = files.select(_stem(F.regexp_extract("path", r"([^/]*)$", 1)).alias("name"), "content")
+    filled = _files(spark, root, kind).select(_stem(F.regexp_extract("path", r"([^/]*)$", 1)).alias("name"), "content")
     empty = names.join(filled.select("name"), "name", "left_anti").select("name", F.lit(b"").alias("content"))
     return filled.unionByName(empty).select("name", value)

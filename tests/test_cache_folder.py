@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+from paperlake.plans import cache_folder
 from paperlake.plans.acquisition import Fetch
 from paperlake.plans.cache_folder import run_from_cache_folder
 from paperlake.schemas import FEED_ENTRY
+from paperlake.sources import cache
 from paperlake.sources.cache import read_raw_cache
 from paperlake.sources.transport import Response
 
@@ -24,15 +26,15 @@ def test_only_missing_papers_are_requested(spark, tmp_path):
              "updated": DAY, "harvested_at": DAY} for n in names]
     spark.createDataFrame([tuple(r.get(c) for c in FEED_ENTRY.fieldNames()) for r in rows], FEED_ENTRY).write.parquet(
         str(tmp_path / "feed_entries.parquet"))
-    cache = tmp_path / "cache"
+    folder = tmp_path / "cache"
     files = {"texts/textv1.txt": b"a\r\nb", "texts/empty-textv1.txt": b"", "pdfs/textv1.pdf": b"not read", "pdfs/documentv1.pdf": "é\fb".encode(),
              "pdfs/empty-documentv1.pdf": b"", "pdfs/cs_0112017v1.pdf": b"old", "pdfs/notes.md": b"no document"}
     for name, content in files.items():
-        (cache / name).parent.mkdir(parents=True, exist_ok=True)
-        (cache / name).write_bytes(content)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
 
     def run(out):
-        found = run_from_cache_folder(spark, str(tmp_path), str(cache), Fetch(Server, sleep=lambda s: None), out_dir=str(tmp_path / out))
+        found = run_from_cache_folder(spark, str(tmp_path), str(folder), Fetch(Server, sleep=lambda s: None), out_dir=str(tmp_path / out))
         return {r.paper_id.removesuffix("v1"): (r.text_source, r.requests, r.n_chars) for r in found.collect()}
 
     held = {"text": ("text", 0, 4), "empty-text": ("text", 0, 0)}
@@ -44,7 +46,19 @@ def test_only_missing_papers_are_requested(spark, tmp_path):
     assert run("second") == held | {
         "document": ("text", 0, 3), "empty-document": ("text", 0, 0), "cs/0112017": ("text", 0, 3),
         "new": ("text", 0, 9), "gone": ("none", 3, None), "broken": ("document", 0, None)}
-    assert {name: (cache / name).read_bytes() for name in files} == files
+    assert {name: (folder / name).read_bytes() for name in files} == files
+
+
+def test_the_folder_is_listed_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([], FEED_ENTRY).write.parquet(str(tmp_path / "feed_entries.parquet"))
+    (tmp_path / "cache/texts").mkdir(parents=True)
+    (tmp_path / "cache/texts/with space.txt").write_bytes(b"")
+    listed, names = [], cache.cached_names
+    for module in (cache, cache_folder):
+        monkeypatch.setattr(module, "cached_names", lambda s, folder, kind: listed.append(kind) or names(s, folder, kind))
+    cache_folder.run_from_cache_folder(spark, str(tmp_path), str(tmp_path / "cache"), Fetch(Server, sleep=lambda s: None)).collect()
+    assert sorted(listed) == ["pdfs", "texts"]
+    assert [tuple(r) for r in read_raw_cache(spark, str(tmp_path / "cache"), "texts").collect()] == [("with space", "")]
 
 
 def test_a_folder_without_documents(spark, tmp_path):
