@@ -81,7 +81,7 @@ def test_more_results_than_matches_reads_every_shard(spark):
 
 def test_layout_follows_the_corpus(spark, monkeypatch):
     assert pb.Layout.of(0, 0) == (1, 1, 1)
-    assert pb.Layout.of(10**9, 2 * 10**11) == (7_812_500, 128, 782)
+    assert pb.Layout.of(10**9, 2 * 10**11) == (7_812_500, 128, 3125)
     monkeypatch.setattr(pb, "TASK_TOKENS", 5_000)
     index = rt.write_lexical_index(spark.createDataFrame(corpus(2000), "paper_id string, text string"), run_dir(spark, "test"))
     assert index.layout.buckets > 1 and index.layout.slices > 1
@@ -97,3 +97,10 @@ def test_empty_corpus_and_written_index(spark, sf0001):
     rt.bm25_index(spark, sf0001, out)
     rows = lambda df: sorted((r.query_id, r.rank, r.paper_id) for r in df.collect())
     assert rows(rt.bm25_search(spark, sf0001, index_dir=out)) == rows(rt.bm25_search(spark, sf0001))
+
+
+def test_no_task_writes_a_large_part_of_the_index(spark):
+    docs = spark.range(8000).selectExpr("cast(id as string) paper_id", "array_join(transform(sequence(1, 250), i -> concat('w', (id * 7 + i) % 5000)), ' ') text")
+    blocks = pb.posting_blocks(docs, pb.Layout.of(8000, 2_000_000))
+    tasks = [r.n for r in blocks.groupBy(F.spark_partition_id()).agg(F.sum("occurrences").alias("n")).collect()]
+    assert sum(tasks) == 2_000_000 and max(tasks) <= 600_000
