@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ _CHUNK = re.compile(f" ?[{_LETTERS}]++(?=[{_SIGNS}{_BLANKS}]|$)| ?[{_SIGNS}]++(?
                     f"| ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
 #: Memory for known words and their ids. Longer words than ``LONG_WORD`` characters, such as whole
 #: texts without blanks, are tokenized where they occur and not remembered.
-REMEMBERED_BYTES, LONG_WORD = 240_000_000, 64
+REMEMBERED_BYTES, LONG_WORD = 150_000_000, 64
 _WORD_BYTES = 190  # what a dictionary entry and its two objects take besides their content
 _JOINED_WORDS = 500
 
@@ -71,9 +72,10 @@ class TextEncoder:
             parts = [_CHUNK.findall(t or "") for t in texts[i:i + 100]]
             new = set().union(*parts).difference(self.known)
             if new and self.held > REMEMBERED_BYTES:
-                self.known.clear()
-                self.held = 0
-                new = set().union(*parts)
+                # Common words were met first: they stay, while most of the later ones never come again.
+                self.known = dict(islice(self.known.items(), len(self.known) // 4))
+                self.held = sum(_WORD_BYTES + 4 * len(w) + len(ids) for w, ids in self.known.items())
+                new = set().union(*parts).difference(self.known)
             if new:
                 self._learn(list(new))
                 self.held += sum(_WORD_BYTES + 4 * len(w) + len(self.known[w]) for w in new)

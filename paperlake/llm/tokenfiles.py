@@ -30,6 +30,7 @@ from paperlake.session import materialize, run_dir
 
 BLOCK_IDS = 4096
 SEGMENT_IDS = 8_000_000
+PACKED_IDS = 64 * BLOCK_IDS  # packed at a time, since packing takes several times their memory
 _HEAD = "<4sIIIQQQ"
 
 
@@ -76,7 +77,7 @@ def build_segment(doc_ids: list[int | None], ids: list[bytes], bits: int, number
         np.array([d is None for d in doc_ids], "u1").tobytes(),
         begins.tobytes(),
         (np.arange(blocks, dtype="<u8") * (BLOCK_IDS * bits // 8)).tobytes(),
-        pack_ids(stream, bits),
+        *(pack_ids(stream[i:i + PACKED_IDS], bits) for i in range(0, len(stream), PACKED_IDS)),
     ])
 
 
