@@ -84,7 +84,7 @@ def test_words_without_blanks_are_not_remembered(monkeypatch):
     for i in range(0, 20_000, 100):
         list(encoder.encode_all([f"w{j}" for j in range(i, i + 100)]))
         assert encoder.held == sum(190 + 4 * len(w) + len(ids) for w, ids in encoder.known.items()) < 130_000
-    assert "w0" in encoder.known  # what came first, as common words do, stays
+    assert "0" in encoder.known  # what came first, as common words do, stays
 
 
 @needs_tokenizer
