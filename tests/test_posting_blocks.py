@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from paperlake.operators import batch_search as bs
 from paperlake.operators import posting_blocks as pb
 from paperlake.plans import retrieval as rt
 from paperlake.session import read_table_version, run_dir
@@ -54,6 +55,21 @@ def test_shards_that_cannot_win_are_not_read(spark, k1, b):
     assert of_read < 0.6 * of_all
 
 
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_many_queries_are_searched_together(spark, monkeypatch, id_type):
+    """Small zones and blocks, so that each query's best papers come from several tasks."""
+    monkeypatch.setattr(bs, "ZONE_SHARDS", 4)
+    monkeypatch.setattr(bs, "QUERIES_PER_BLOCK", 30)
+    papers = corpus(2000)
+    index = rt.write_lexical_index(spark.createDataFrame(papers, "paper_id string, text string"), run_dir(spark, "test"))
+    asked = [(i, f"w{i % 12} w{i % 7} rare{i % 6} W{i % 12}" if i % 10 else "nothing") for i in range(80)]
+    queries = spark.createDataFrame(asked, "query_id long, text string").withColumn("query_id", F.col("query_id").cast(id_type))
+    got = index.search(queries, 10).collect()
+    for number, text in asked:
+        rows = sorted((r for r in got if int(r.query_id) == number), key=lambda r: r.rank)
+        assert [(round(r.score, 6), r.paper_id) for r in rows] == plain_top(papers, text.lower(), 10, 1.2, 0.75)
+
+
 def test_scores_are_summed_where_the_blocks_lie(spark):
     index = rt.write_lexical_index(spark.createDataFrame(corpus(3000), "paper_id string, text string"), run_dir(spark, "test"))
     queries = spark.createDataFrame([(i, f"w{i} w{i + 1} rare{i}") for i in range(5)], "query_id long, text string")
