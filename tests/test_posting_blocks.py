@@ -70,6 +70,15 @@ def test_many_queries_are_searched_together(spark, monkeypatch, id_type):
         assert [(round(r.score, 6), r.paper_id) for r in rows] == plain_top(papers, text.lower(), 10, 1.2, 0.75)
 
 
+def test_no_join_of_many_queries_with_postings(spark):
+    """Such a join makes a row for every query and paper that share a term."""
+    index = rt.write_lexical_index(spark.createDataFrame(corpus(300), "paper_id string, text string"), run_dir(spark, "test"))
+    hits = index.search(spark.range(100).selectExpr("id AS query_id", "concat('w', id % 12) AS text"), 10)
+    assert hits.count() == 1000
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "inline(postings" not in plan and "functions=[sum" not in plan
+
+
 def test_scores_are_summed_where_the_blocks_lie(spark):
     index = rt.write_lexical_index(spark.createDataFrame(corpus(3000), "paper_id string, text string"), run_dir(spark, "test"))
     queries = spark.createDataFrame([(i, f"w{i} w{i + 1} rare{i}") for i in range(5)], "query_id long, text string")
