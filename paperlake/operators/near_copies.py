@@ -28,8 +28,8 @@ SEED = 20011
 RANK_BUCKETS = 1 << 20
 #: Texts filed under one token before they are dealt to several tasks.
 CELL_ROWS = 2_000
-#: Pairs of texts held in memory at a time.
-PAIRS = 1_000_000
+#: Texts whose rare tokens are filed at a time, and pairs of texts compared at a time.
+TEXTS, PAIRS = 1_000, 200_000
 
 
 def _band_keys(bands: tuple[tuple[int, int], ...]):
@@ -71,7 +71,7 @@ def _rarest(counts, least: float):
     """
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.frombuffer(counts.value, np.int64)
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             row, term, place, size, sketch = [], [], [], [], []
             for i, hashes in enumerate(batch.column(2)):
                 x = hashes.values.to_numpy()
@@ -85,7 +85,7 @@ def _rarest(counts, least: float):
                 size.append(np.full(len(at), len(x)))
                 sketch += [bits.tobytes()] * len(at)
             if row:
-                taken = batch.take(pa.array(np.concatenate(row)))
+                taken = batch.select([0, 1]).take(pa.array(np.concatenate(row)))  # the hashes stay behind
                 yield pa.RecordBatch.from_arrays(
                     [taken.column(0), taken.column(1), *(pa.array(np.concatenate(c).astype(np.int64)) for c in (term, place, size)),
                      pa.array(sketch, pa.binary())], ["doc_id", "at", "term", "place", "size", "sketch"])

@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
-from paperlake.operators.near_copies import near_copies
+from paperlake.operators.near_copies import RANK_BUCKETS, _rarest, near_copies
 from paperlake.plans import chunk, corpus, run
 from paperlake.plans.acquisition import Fetch
 from paperlake.session import run_dir
@@ -59,6 +61,22 @@ def test_near_copies_among_many_loose_relatives(spark, monkeypatch):
     assert len(got) == 60 and all(abs(r.similarity - 90 / 110) < 1e-12 for r in got)
 
 
+def test_rare_tokens_are_filed_without_the_other_tokens():
+    """Made-up hashes: 3000 texts of 300 tokens, 61 of them rare, so copying every text for each takes 440 MB."""
+    hashes = np.random.default_rng(1).integers(0, 2**62, 900_000)
+    texts = pa.RecordBatch.from_arrays([pa.array([str(i) for i in range(3000)]), pa.array(range(3000)),
+                                        pa.ListArray.from_arrays(pa.array(range(0, 900_001, 300), pa.int32()), hashes)], ["doc_id", "at", "hashes"])
+    counts = SimpleNamespace(value=np.full(RANK_BUCKETS, 2, np.int64).tobytes())
+    usual, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(counted)
+    try:
+        filed = [(b.num_rows, b.column(0)[-1].as_py()) for b in _rarest(counts, 0.8)([texts])]
+    finally:
+        pa.set_memory_pool(usual)
+    assert sum(n for n, _ in filed) == 3000 * 61 and filed[-1][1] == "2999"
+    assert counted.max_memory() < 40e6
+
+
 def test_chunk_stats_add_up(spark, sf001):
     chunks = chunk.semantic_chunks(spark, sf001).select("paper_id", "text").collect()
     lengths = [len(r.text) for r in chunks]
